@@ -55,15 +55,18 @@ def day_key(ts: Column | str) -> Column:
 
 
 def mean_from_sum(total: Column, count: Column) -> Column:
-    """Mean of 2-decimal values from their sum and count, as Spark's ``avg`` gives it.
-
-    Spark averages a decimal(23,2) column by dividing its decimal(33,2) sum by
-    the count as decimal(20,0) and casting to decimal(27,6).  Doing the same
-    division on pre-aggregated sums keeps the result identical to ``avg`` over
-    the rows, so reports can be built from compact per-key partial sums.  The
-    mean is then rounded half away from zero to 2 places.  NULL when count is 0.
+    """Mean of 2-decimal values from their sum and count, exactly as ``avg`` gives it.
+
+    Spark's ``avg`` of a decimal(23,2) column is the exact quotient rounded
+    half away from zero to 6 places.  Dividing a decimal(20,2) sum by a
+    decimal(18,0) count makes Spark keep 20 places.  The true mean of n
+    values in cents lies at least 1 / (2e6 n) from any 6-place tie, which is
+    more than that division's rounding error while n < 1e13, so rounding the
+    20-place quotient to 6 places gives exactly ``avg``'s result.  Sums beyond
+    decimal(20,2) fail loudly rather than round.  The 6-place mean is then
+    rounded half away from zero to 2 places: decimal(24,2).  NULL when
+    ``count`` is 0 or NULL.
     """
-    inner = F.try_divide(
-        total.cast(schemas.DISCOUNT_SUM), count.cast(T.DecimalType(20, 0))
-    ).cast(schemas.AVG_DISCOUNT_INNER)
-    return F.round(inner, 2).cast(schemas.AVG_DISCOUNT)
+    quotient = F.try_divide(total.cast(T.DecimalType(20, 2)), count.cast(T.DecimalType(18, 0)))
+    six = quotient.cast(schemas.AVG_DISCOUNT_INNER)
+    return F.round(six, 2).cast(schemas.AVG_DISCOUNT)

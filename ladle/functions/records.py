@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
 # A whole record made of such fields.
 _WELL_FORMED = "^" + _FIELD + "(?:," + _FIELD + ")*$"
-# Each field with the separator before it.
-_EACH_FIELD = r"(?:^|,)(" + _FIELD + ")"
+# Each field with the separator before it; the record is split with a comma
+# put in front, so that every match starts with a comma and none is empty.
+_EACH_FIELD = r",(" + _FIELD + ")"
 
 # Exact text forms accepted by the source table's column types.
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
@@ -35,7 +36,7 @@ def split_fields(record: Column) -> Column:
     A record that does not follow the quoting rules yields NULL, which callers
     treat as a record that does not split into the expected fields.
     """
-    raw = F.regexp_extract_all(record, F.lit(_EACH_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_EACH_FIELD), 1)
     values = F.transform(
         raw,
         lambda t: F.when(t == "", F.lit(None).cast("string"))
@@ -45,7 +46,7 @@ def split_fields(record: Column) -> Column:
         )
         .otherwise(t),
     )
-    return F.when(record.rlike(_WELL_FORMED) & (record != ""), values)
+    return F.when(record.rlike(_WELL_FORMED), values)
 
 
 def field_count(fields: Column) -> Column:

@@ -50,7 +50,7 @@ def flag_order_records(records: DataFrame) -> DataFrame:
     """
     df = _fields(records, len(schemas.ORDER_COLUMNS))
     ok = F.col("_split_ok")
-    v = {c: F.col("_f")[i] for i, c in enumerate(schemas.ORDER_COLUMNS)}
+    v = {c: F.get(F.col("_f"), i) for i, c in enumerate(schemas.ORDER_COLUMNS)}
     typed = {
         "order_created_timestamp": R.to_timestamp(v["order_created_timestamp"]),
         "status": v["status"],
@@ -97,7 +97,7 @@ def flag_restaurant_records(records: DataFrame) -> DataFrame:
     """
     df = _fields(records, len(schemas.RESTAURANT_COLUMNS))
     ok = F.col("_split_ok")
-    v = {c: F.col("_f")[i] for i, c in enumerate(schemas.RESTAURANT_COLUMNS)}
+    v = {c: F.get(F.col("_f"), i) for i, c in enumerate(schemas.RESTAURANT_COLUMNS)}
     cooking = F.round(R.to_decimal(v["estimated_cooking_time"]), 1)
     typed = {
         "id": v["id"],
