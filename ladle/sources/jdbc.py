@@ -73,15 +73,17 @@ def write_jdbc(
     mode: str,
     properties: dict[str, str] | None = None,
     batch_size: int = 10000,
+    truncate: bool = False,
 ) -> None:
     """Replace (``overwrite``) or extend (``append``) a database table.
 
-    ``overwrite`` truncates an existing table, keeping its definition, and the
-    table is created when absent in either mode.
+    ``overwrite`` drops and recreates the table from the frame's schema, or
+    with ``truncate`` empties it and keeps its definition (grants, indexes).
+    The table is created when absent in either mode.
     """
     m = write_mode(mode)
     writer = df.write.format("jdbc").option("url", url).option("dbtable", table)
-    writer = writer.option("batchsize", str(batch_size)).option("truncate", "true")
+    writer = writer.option("batchsize", str(batch_size)).option("truncate", str(truncate).lower())
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.mode(m).save()

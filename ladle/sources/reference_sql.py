@@ -32,7 +32,7 @@ def _uuid(x: str) -> str:
     )
 
 
-_ORDER_FLAGS = f"""
+ORDER_FLAGS = f"""
 WITH {_split("order_detail_csv").strip()},
 flags AS (
   SELECT *, coalesce(len(f), 0) <> 8 AS bad_field_count,
@@ -65,12 +65,12 @@ valid AS (
   FROM checked WHERE reason IS NULL)
 """
 
-ORDER_CSV_LOAD = _ORDER_FLAGS + """
+ORDER_CSV_LOAD = ORDER_FLAGS + """
 SELECT file_name, record_no, order_created_timestamp, status, price, discount, id, driver_id,
        user_id, restaurant_id FROM valid
 """
 
-ORDER_CSV_QUARANTINE = _ORDER_FLAGS + """
+ORDER_CSV_QUARANTINE = ORDER_FLAGS + """
 SELECT file_name, record_no, record, reason FROM checked WHERE reason IS NOT NULL
 """
 
@@ -79,12 +79,12 @@ _ORDER_RULES = [
     "id", "driver_id", "user_id", "restaurant_id",
 ]
 
-ORDER_CONSTRAINT_REPORT = _ORDER_FLAGS + " UNION ALL ".join(
+ORDER_CONSTRAINT_REPORT = ORDER_FLAGS + " UNION ALL ".join(
     f"SELECT '{r}' AS rule, count(*) FILTER (WHERE bad_{r}) AS violations FROM flags"
     for r in _ORDER_RULES
 )
 
-ORDER_CSV_COPY = _ORDER_FLAGS + """
+ORDER_CSV_COPY = ORDER_FLAGS + """
 SELECT d.file_name, min(c.record_no) IS NULL AS loaded,
        count(s.record_no) AS data_records, min(c.record_no) AS first_bad_record_no
 FROM (SELECT DISTINCT file_name FROM order_detail_csv) d
@@ -94,13 +94,13 @@ LEFT JOIN (SELECT file_name, record_no FROM checked WHERE reason IS NOT NULL) c
 GROUP BY d.file_name
 """
 
-ORDER_DROP_INCREMENTAL_LOAD = _ORDER_FLAGS + """
+ORDER_DROP_INCREMENTAL_LOAD = ORDER_FLAGS + """
 SELECT file_name, record_no, order_created_timestamp, status, price, round(discount, 2) AS discount,
        id, driver_id, user_id, restaurant_id, strftime(order_created_timestamp, '%Y%m%d') AS dt
 FROM valid
 """
 
-_RESTAURANT_FLAGS = f"""
+RESTAURANT_FLAGS = f"""
 WITH {_split("restaurant_detail_csv").strip()},
 typed AS (
   SELECT *, coalesce(len(f), 0) = 6 AS six,
@@ -139,20 +139,20 @@ valid AS (
   FROM checked WHERE reason IS NULL)
 """
 
-RESTAURANT_CSV_LOAD = _RESTAURANT_FLAGS + " SELECT * FROM valid"
+RESTAURANT_CSV_LOAD = RESTAURANT_FLAGS + " SELECT * FROM valid"
 
-RESTAURANT_CSV_QUARANTINE = _RESTAURANT_FLAGS + """
+RESTAURANT_CSV_QUARANTINE = RESTAURANT_FLAGS + """
 SELECT file_name, record_no, record, reason FROM checked WHERE reason IS NOT NULL
 """
 
 _RESTAURANT_RULES = ["field_count", "id", "estimated_cooking_time", "latitude", "longitude", "duplicate_id"]
 
-RESTAURANT_CONSTRAINT_REPORT = _RESTAURANT_FLAGS + " UNION ALL ".join(
+RESTAURANT_CONSTRAINT_REPORT = RESTAURANT_FLAGS + " UNION ALL ".join(
     f"SELECT '{r}' AS rule, count(*) FILTER (WHERE bad_{r}) AS violations FROM flags3"
     for r in _RESTAURANT_RULES
 )
 
-RESTAURANT_CSV_COPY = _RESTAURANT_FLAGS + """
+RESTAURANT_CSV_COPY = RESTAURANT_FLAGS + """
 SELECT d.file_name,
        min(c.record_no) FILTER (WHERE c.bad_field_count OR c.column_fault OR c.repeats_id) IS NULL AS loaded,
        count(c.record_no) AS data_records,
@@ -162,7 +162,7 @@ LEFT JOIN checked c ON c.file_name = d.file_name
 GROUP BY d.file_name
 """
 
-RESTAURANT_UPSERT = _RESTAURANT_FLAGS + """,
+RESTAURANT_UPSERT = RESTAURANT_FLAGS + """,
 latest AS (
   SELECT * FROM valid
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_time DESC, file_name DESC, record_no DESC) = 1)
@@ -175,7 +175,7 @@ SELECT coalesce(l.id, d.id) AS id,
 FROM restaurant_detail d FULL OUTER JOIN latest l ON l.id = d.id
 """
 
-RESTAURANT_HISTORY_SCD2 = _RESTAURANT_FLAGS + """,
+RESTAURANT_HISTORY_SCD2 = RESTAURANT_FLAGS + """,
 events AS (
   SELECT id, restaurant_name, category, estimated_cooking_time, latitude, longitude,
          CAST(NULL AS TIMESTAMPTZ) AS file_time, CAST(NULL AS VARCHAR) AS file_name,
