@@ -31,22 +31,24 @@ UUID_TEXT = r"^(\{" + _UUID_BODY + r"\}|" + _UUID_BODY + r")$"
 
 
 def split_fields(record: Column) -> Column:
-    """Split a record into an array of field values (NULL for unquoted empty).
+    """Split a record into its raw field tokens, quotes still in place.
 
     A record that does not follow the quoting rules yields NULL, which callers
-    treat as a record that does not split into the expected fields.
+    treat as a record that does not split into the expected fields.  Use
+    ``field`` to take one field's value from the tokens.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_EACH_FIELD), 1)
-    values = F.transform(
-        raw,
-        lambda t: F.when(t == "", F.lit(None).cast("string"))
-        .when(
-            t.startswith('"'),
-            F.regexp_replace(F.substring(t, 2, F.length(t) - 2), '""', '"'),
-        )
-        .otherwise(t),
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_EACH_FIELD), 1)
+    return F.when(record.rlike(_WELL_FORMED), tokens)
+
+
+def field(tokens: Column, i: int) -> Column:
+    """Value of field ``i`` (from 0): NULL for unquoted empty, quotes removed."""
+    t = F.get(tokens, i)
+    return (
+        F.when(t == "", F.lit(None).cast("string"))
+        .when(t.startswith('"'), F.regexp_replace(F.substring(t, 2, F.length(t) - 2), '""', '"'))
+        .otherwise(t)
     )
-    return F.when(record.rlike(_WELL_FORMED), values)
 
 
 def field_count(fields: Column) -> Column:

@@ -34,6 +34,17 @@ def _fields(records: DataFrame, n: int) -> DataFrame:
     )
 
 
+def _settle(df: DataFrame) -> DataFrame:
+    """Pass every row through a one-row generator, unchanged.
+
+    Filters on the flags and the reason cannot move below a generator, so
+    they do not drag the per-record split and checks into the filter, where
+    they would run again for every reference.  Each record is split and
+    checked exactly once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def _first_reason(checks: list[tuple[str, Column]]) -> Column:
     expr = None
     for name, bad in checks:
@@ -50,7 +61,7 @@ def flag_order_records(records: DataFrame) -> DataFrame:
     """
     df = _fields(records, len(schemas.ORDER_COLUMNS))
     ok = F.col("_split_ok")
-    v = {c: F.get(F.col("_f"), i) for i, c in enumerate(schemas.ORDER_COLUMNS)}
+    v = {c: R.field(F.col("_f"), i) for i, c in enumerate(schemas.ORDER_COLUMNS)}
     typed = {
         "order_created_timestamp": R.to_timestamp(v["order_created_timestamp"]),
         "status": v["status"],
@@ -84,7 +95,7 @@ def flag_order_records(records: DataFrame) -> DataFrame:
         *[F.when(ok, typed[c]).alias(c) for c in schemas.ORDER_COLUMNS],
     )
     reason = _first_reason([(r, F.col(f"bad_{r}")) for r in ORDER_RULES])
-    return out.withColumn("reason", reason)
+    return _settle(out.withColumn("reason", reason))
 
 
 def flag_restaurant_records(records: DataFrame) -> DataFrame:
@@ -97,7 +108,7 @@ def flag_restaurant_records(records: DataFrame) -> DataFrame:
     """
     df = _fields(records, len(schemas.RESTAURANT_COLUMNS))
     ok = F.col("_split_ok")
-    v = {c: F.get(F.col("_f"), i) for i, c in enumerate(schemas.RESTAURANT_COLUMNS)}
+    v = {c: R.field(F.col("_f"), i) for i, c in enumerate(schemas.RESTAURANT_COLUMNS)}
     cooking = F.round(R.to_decimal(v["estimated_cooking_time"]), 1)
     typed = {
         "id": v["id"],
@@ -119,14 +130,14 @@ def flag_restaurant_records(records: DataFrame) -> DataFrame:
         "longitude": ok & v["longitude"].isNotNull() & typed["longitude"].isNull(),
     }
     col_rules = RESTAURANT_RULES[:-1]
-    flagged = df.select(
+    flagged = _settle(df.select(
         "file_name",
         "file_time",
         "record_no",
         "record",
         *[F.coalesce(bad[r], F.lit(False)).alias(f"bad_{r}") for r in col_rules],
         *[F.when(ok, typed[c]).alias(c) for c in schemas.RESTAURANT_COLUMNS],
-    )
+    ))
     column_fault = F.lit(False)
     for r in col_rules[1:]:
         column_fault = column_fault | F.col(f"bad_{r}")
