@@ -34,13 +34,15 @@ def restaurant_upsert(dimension: DataFrame, records: DataFrame) -> DataFrame:
     record (NULL fields included), other rows stay; nothing is deleted.
     Merging the same records again gives the same dimension.
     """
-    latest = latest_records(records).withColumn("_new", F.lit(True))
+    latest = latest_records(records).select(
+        *[F.col(c).alias(f"_new_{c}") for c in schemas.RESTAURANT_COLUMNS], F.lit(True).alias("_new")
+    )
     d = dimension.select(*schemas.RESTAURANT_COLUMNS)
-    merged = d.join(latest, d["id"] == latest["id"], "full_outer")
-    take_new = F.coalesce(latest["_new"], F.lit(False))
-    cols = [F.coalesce(latest["id"], d["id"]).alias("id")]
+    merged = d.join(latest, d["id"] == latest["_new_id"], "full_outer")
+    take_new = F.coalesce(F.col("_new"), F.lit(False))
+    cols = [F.coalesce(F.col("_new_id"), d["id"]).alias("id")]
     for c in VALUE_COLUMNS:
-        cols.append(F.when(take_new, latest[c]).otherwise(d[c]).alias(c))
+        cols.append(F.when(take_new, F.col(f"_new_{c}")).otherwise(d[c]).alias(c))
     out = merged.select(*cols)
     return out.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RESTAURANT_SOURCE.fields])
 
