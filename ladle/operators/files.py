@@ -71,8 +71,11 @@ def file_resend_detection(records: DataFrame) -> DataFrame:
     cand = fp.join(groups, ["records", "_h1", "_h2"]).where(
         F.col("file_name") != F.col("_first.file_name")
     ).select("file_name", F.col("_first.file_name").alias("original_file_name"), "records")
-    a = records.select("file_name", "record_no", "record")
-    b = records.select(
+    a = records.join(cand.select("file_name"), "file_name", "left_semi").select(
+        "file_name", "record_no", "record"
+    )
+    originals = cand.select(F.col("original_file_name").alias("file_name")).distinct()
+    b = records.join(originals, "file_name", "left_semi").select(
         F.col("file_name").alias("original_file_name"),
         F.col("record_no"),
         F.col("record").alias("_orig_record"),

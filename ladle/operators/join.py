@@ -59,6 +59,11 @@ def fits_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> b
     return data_bytes(df) <= limit_bytes
 
 
+def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its data is proven at most ``limit_bytes``."""
+    return F.broadcast(df) if limit_bytes > 0 and fits_broadcast(df, limit_bytes) else df
+
+
 def left_join_preserving(
     dim: DataFrame,
     fact: DataFrame,

@@ -20,6 +20,7 @@ from ladle import schemas
 from ladle.functions import mean_from_sum
 from ladle.functions.columns import COOKING_BIN_DEFAULT, COOKING_BINS, cooking_bin
 from ladle.functions.text import category_key
+from ladle.operators.join import BROADCAST_LIMIT_BYTES, broadcast_if_small
 
 
 def order_totals(orders: DataFrame, keys: tuple[str, ...] = ("restaurant_id",)) -> DataFrame:
@@ -132,13 +133,17 @@ def _strip(col):
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
-def orphan_orders(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+def orphan_orders(
+    orders: DataFrame, restaurants: DataFrame, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
     """Orders no restaurant receives, per day and reason.
 
     ``null_restaurant_id``; ``variant_of_known_id`` when trimming and
     upper-casing both sides finds a restaurant; else ``unknown_restaurant_id``.
+    The restaurant ids are broadcast when proven small, so the orders are
+    filtered where they are read, without a shuffle.
     """
-    ids = restaurants.select(F.col("id").alias("_id"))
+    ids = broadcast_if_small(restaurants.select(F.col("id").alias("_id")), broadcast_limit_bytes)
     missing = orders.join(ids, orders["restaurant_id"] == ids["_id"], "left_anti")
     folded = restaurants.select(F.upper(_strip(F.col("id"))).alias("_fold")).distinct()
     m = missing.withColumn("_key", F.upper(_strip(F.col("restaurant_id"))))

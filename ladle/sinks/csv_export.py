@@ -20,6 +20,22 @@ EXPORT_OPTIONS = {
 }
 
 
+# Wall-clock and instant timestamps with all six fractional digits.
+TIMESTAMP_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX",
+}
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write ``df`` as header CSV part files, one per task, by the same rules.
+
+    For tables of any size: the write runs in parallel and every part file has
+    its own header line.  Timestamps keep microseconds.
+    """
+    df.write.mode(mode).options(**EXPORT_OPTIONS).options(**TIMESTAMP_OPTIONS).csv(path)
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Replace folder ``path`` with exactly one CSV part file holding ``df``.
 
