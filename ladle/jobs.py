@@ -314,7 +314,7 @@ def enrich_orders(spark: SparkSession, folder: str) -> DataFrame:
     t = _target(spark, "enrich_orders")
     o, _ = plan.land(t, src.read_orders(spark, folder), src.read_restaurants(spark, folder))
     eo = enrich.enrich_orders(o).select(*schemas.ORDER_COLUMNS, "dt", "discount_no_null")
-    t.warehouse.append(landing.spread_by_day(eo), plan.ENRICHED_ORDERS, ["dt"])
+    t.warehouse.append(eo, plan.ENRICHED_ORDERS, ["dt"])
     return eo
 
 

@@ -101,7 +101,9 @@ def transform(
     eo = enrich.enrich_orders(landed_orders).select(*schemas.ORDER_COLUMNS, "discount_no_null", "dt")
     wh.append(er, ENRICHED_RESTAURANTS, ["dt"], token=f"{run_id}-r", hook=hook)
     hook("appended:restaurants")
-    wh.append(landing.spread_by_day(eo), ENRICHED_ORDERS, ["dt"], token=f"{run_id}-o", hook=hook)
+    # Landed orders are read back from a table laid out by day, so each scan
+    # task already holds one day's files and no shuffle is needed to write by day.
+    wh.append(eo, ENRICHED_ORDERS, ["dt"], token=f"{run_id}-o", hook=hook)
     hook("appended:orders")
     summary = reports.restaurant_order_summary(er, eo).persist(StorageLevel.MEMORY_AND_DISK)
     try:
