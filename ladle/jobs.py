@@ -17,6 +17,7 @@ from ladle import schemas
 from ladle.operators import approx, dimension, duplicates, enrich, files, landing, reports
 from ladle.operators.join import restaurant_order_join as join_restaurants_orders
 from ladle.plans import refresh as plan
+from ladle.plans.dimension_store import DimensionStore
 from ladle.plans.drops import OrderDropLoader
 from ladle.session import new_work_dir, unique_name
 from ladle.sinks.csv_export import export_csv, read_export
@@ -237,14 +238,26 @@ def restaurant_csv_copy(spark: SparkSession, folder: str) -> DataFrame:
     column_fault = F.lit(False)
     for r in csv_records.RESTAURANT_RULES[:-1]:
         column_fault = column_fault | F.col(f"bad_{r}")
-    return files.copy_outcome(flagged, records, column_fault | F.col("repeats_id"))
+    outcome = files.copy_outcome(flagged, records, column_fault | F.col("repeats_id"))
+    wh = Warehouse(spark, new_work_dir(spark, "restaurant_csv_copy"), unique_name("source"))
+    wh.recreate(src.RESTAURANT_DETAIL, schemas.RESTAURANT_SOURCE)
+    good = flagged.join(outcome.where("loaded").select("file_name"), "file_name", "left_semi")
+    good.select(*schemas.RESTAURANT_COLUMNS).write.insertInto(wh.name(src.RESTAURANT_DETAIL))
+    return outcome
 
 
 def restaurant_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The restaurant dimension after merging the valid delivered records."""
-    return dimension.restaurant_upsert(
-        src.read_restaurants(spark, folder), restaurant_csv_load(spark, folder)
-    )
+    """The restaurant dimension after merging the delivered records, applied twice.
+
+    The records are logged into a dimension store over the source dimension;
+    applying the same records a second time leaves the dimension unchanged.
+    """
+    wh = Warehouse(spark, new_work_dir(spark, "restaurant_upsert"), unique_name("dimension"))
+    store = DimensionStore(wh, src.read_restaurants(spark, folder))
+    records = src.read_restaurant_records(spark, folder)
+    store.apply(records)
+    store.apply(records)
+    return store.current()
 
 
 def restaurant_history_scd2(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,12 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ladle import schemas
 from ladle.functions import mean_from_sum
-from ladle.operators import dimension
+from ladle.plans.dimension_store import DimensionStore
 from ladle.plans.drops import LANDED_DROPS, QUARANTINE, landed_rows
 from ladle.sinks.warehouse import Warehouse
 from ladle.sources import csv_records
 
-RESTAURANT_CHANGES = "restaurant_detail_changes"
 DAILY_COUNTS = "stream_daily_order_counts"
 CATEGORY_TOTALS = "stream_restaurant_order_totals"
 
@@ -145,13 +144,14 @@ def restaurant_change_stream(
     loses to records with a greater (file_time, file_name, record_no).
     """
 
+    store = DimensionStore(warehouse, warehouse.spark.createDataFrame([], schemas.RESTAURANT_SOURCE))
+
     def batch(df: DataFrame, batch_id: int) -> None:
-        valid = csv_records.restaurant_rows(csv_records.flag_restaurant_records(df))
-        warehouse.append(valid, RESTAURANT_CHANGES, (), token=f"{name}-{batch_id}")
+        store.apply(df, token=f"{name}-{batch_id}")
 
     return _run(records, batch, checkpoint)
 
 
-def current_dimension(base: DataFrame, changes: DataFrame) -> DataFrame:
+def current_dimension(base: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The dimension: base rows replaced by their latest logged record."""
-    return dimension.restaurant_upsert(base, changes)
+    return DimensionStore(warehouse, base).current()
