@@ -109,7 +109,9 @@ def flag_restaurant_records(records: DataFrame) -> DataFrame:
     df = _fields(records, len(schemas.RESTAURANT_COLUMNS))
     ok = F.col("_split_ok")
     v = {c: R.field(F.col("_f"), i) for i, c in enumerate(schemas.RESTAURANT_COLUMNS)}
-    cooking = F.round(R.to_decimal(v["estimated_cooking_time"]), 1)
+    # Parsed with 30 places, so that rounding to 1 place is exact; numerals too
+    # large for that type are far above the limit and invalid either way.
+    cooking = F.round(R.to_decimal(v["estimated_cooking_time"], 38, 30), 1)
     typed = {
         "id": v["id"],
         "restaurant_name": v["restaurant_name"],

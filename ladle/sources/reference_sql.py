@@ -104,7 +104,7 @@ RESTAURANT_FLAGS = f"""
 WITH {_split("restaurant_detail_csv").strip()},
 typed AS (
   SELECT *, coalesce(len(f), 0) = 6 AS six,
-    CASE WHEN regexp_matches(f[4], '{DECIMAL_TEXT}') THEN round(try_cast(f[4] AS DECIMAL(38,18)), 1) END AS ct,
+    CASE WHEN regexp_matches(f[4], '{DECIMAL_TEXT}') THEN round(try_cast(f[4] AS DECIMAL(38,30)), 1) END AS ct,
     CASE WHEN regexp_matches(f[5], '{DECIMAL_TEXT}') THEN try_cast(f[5] AS DECIMAL(38,18)) END AS lat,
     CASE WHEN regexp_matches(f[6], '{DECIMAL_TEXT}') THEN try_cast(f[6] AS DECIMAL(38,18)) END AS lon
   FROM split),

@@ -140,3 +140,11 @@ def test_history_versions(spark):
     assert h[0].valid_from is None and h[0].valid_to == T0 + dt.timedelta(hours=1)
     assert h[3].valid_from == T0 and h[3].valid_to is None
     assert dimension.restaurant_history(base, valid).where(F.col("valid_to").isNull()).count() == 2
+
+
+def test_cooking_time_rounds_long_numerals_exactly(spark):
+    lines = ["A,n,c,10.0499999999999999999999,,", "B,n,c,9999.9499999999999999999999,,", "C,n,c,123456789012,,"]
+    recs = R.files(spark, {"r.csv": (T0, lines)}, R.RESTAURANT_HEADER)
+    flagged = csv_records.flag_restaurant_records(recs)
+    got = {r.record_no: (r.reason, r.estimated_cooking_time) for r in flagged.collect()}
+    assert got == {2: (None, D("10.0")), 3: (None, D("9999.9")), 4: ("estimated_cooking_time", None)}
