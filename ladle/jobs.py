@@ -357,3 +357,10 @@ def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "report_csv_export")
     export_csv(avg_discount_by_category(spark, folder), path)
     return read_export(spark, path, plan.DISCOUNT_REPORT_SCHEMA)
+
+
+def late_order_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered order file: late, ahead and timeless valid records."""
+    flagged = _flagged_orders(spark, folder)
+    valid = flagged.where(F.col("reason").isNull()).select("file_name", "file_time", "order_created_timestamp")
+    return reports.late_order_report(valid)

@@ -211,3 +211,25 @@ def row_count_audit(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", F.col("row_count").cast(T.LongType()))
+
+
+def late_order_report(valid_orders: DataFrame, lateness_seconds: int = 48 * 3600) -> DataFrame:
+    """Per delivered order file: how its valid records' order times relate to the file time.
+
+    Order times are read as UTC and compared with the file's arrival instant in
+    microseconds, independent of the session time zone.  ``late_records`` lag
+    the file by more than the lateness bound (the records a streaming count
+    drops), ``ahead_records`` are later than the file, ``null_time_records``
+    have no time; ``max_lag_seconds`` is the largest lag (NULL without times).
+    """
+    order_us = F.timestamp_diff(
+        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("order_created_timestamp")
+    )
+    lag = F.unix_micros(F.col("file_time")) - order_us
+    return valid_orders.groupBy("file_name", "file_time").agg(
+        F.count(F.lit(1)).alias("valid_records"),
+        F.count_if(lag > F.lit(lateness_seconds * 1_000_000)).cast("bigint").alias("late_records"),
+        F.count_if(lag < 0).cast("bigint").alias("ahead_records"),
+        F.count_if(F.col("order_created_timestamp").isNull()).cast("bigint").alias("null_time_records"),
+        F.floor(F.max(lag) / F.lit(1_000_000)).cast("bigint").alias("max_lag_seconds"),
+    )

@@ -212,3 +212,16 @@ ranked AS (
   FROM content)
 SELECT file_name, original_file_name, records FROM ranked WHERE file_name <> original_file_name
 """
+
+LATE_ORDER_REPORT = ORDER_FLAGS + """,
+lags AS (
+  SELECT file_name, file_time, order_created_timestamp,
+         epoch_us(file_time) - epoch_us(CAST(order_created_timestamp AS TIMESTAMP)) AS lag
+  FROM valid)
+SELECT file_name, file_time, count(*) AS valid_records,
+       count(*) FILTER (WHERE lag > CAST(48 AS BIGINT) * 3600 * 1000000) AS late_records,
+       count(*) FILTER (WHERE lag < 0) AS ahead_records,
+       count(*) FILTER (WHERE order_created_timestamp IS NULL) AS null_time_records,
+       CAST(floor(max(lag) / 1000000) AS BIGINT) AS max_lag_seconds
+FROM lags GROUP BY file_name, file_time
+"""
