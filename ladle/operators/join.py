@@ -2,16 +2,17 @@
 
 Restaurants are the preserved side: each restaurant row pairs with every order
 whose ``restaurant_id`` equals its ``id`` exactly, and a restaurant without
-orders appears once with NULL order columns.  Spark cannot broadcast the
-preserved side of a left join, so when the restaurant table is proven small
-the join is planned as
+orders appears once with NULL order columns.  The join is planned as
 
-    orders INNER JOIN broadcast(restaurants)      -- no shuffle of the orders
+    orders INNER JOIN restaurants
     UNION ALL restaurants LEFT ANTI JOIN (distinct order restaurant ids)
 
-which leaves the large, skewed order table where it is read.  Above the size
-limit the plain left join runs as a shuffle join, where adaptive execution
-splits skewed partitions.
+rather than as a left outer join.  When the restaurant table is proven small
+it is broadcast, and the large, skewed order table is joined where it is read,
+without a shuffle.  Otherwise the inner join runs as a shuffle join in which
+adaptive execution can split the partitions of a restaurant holding a large
+share of the orders; in a left outer join it could split only the
+restaurant side.
 """
 
 from __future__ import annotations
@@ -71,21 +72,19 @@ def left_join_preserving(
     fact_key: str,
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """``dim LEFT JOIN fact ON dim_key = fact_key`` with the plan described above.
+    """``dim LEFT JOIN fact ON dim_key = fact_key``, planned as described above.
 
     Both frames keep their own columns; the result has dim's columns then
     fact's.  Key equality is exact and NULL never matches.
     """
-    if broadcast_limit_bytes > 0 and fits_broadcast(dim, broadcast_limit_bytes):
-        matched = fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], "inner")
-        matched = matched.select(*[dim[c] for c in dim.columns], *[fact[c] for c in fact.columns])
-        used = fact.where(F.col(fact_key).isNotNull()).select(F.col(fact_key).alias("_k")).distinct()
-        lonely = dim.join(used, dim[dim_key] == used["_k"], "left_anti")
-        padding = [F.lit(None).cast(f.dataType).alias(f.name) for f in fact.schema.fields]
-        lonely = lonely.select(*[lonely[c] for c in dim.columns], *padding)
-        return matched.unionByName(lonely)
-    joined = dim.join(fact, dim[dim_key] == fact[fact_key], "left")
-    return joined.select(*[dim[c] for c in dim.columns], *[fact[c] for c in fact.columns])
+    side = broadcast_if_small(dim, broadcast_limit_bytes)
+    matched = fact.join(side, fact[fact_key] == dim[dim_key], "inner")
+    matched = matched.select(*[dim[c] for c in dim.columns], *[fact[c] for c in fact.columns])
+    used = fact.where(F.col(fact_key).isNotNull()).select(F.col(fact_key).alias("_k")).distinct()
+    lonely = dim.join(used, dim[dim_key] == used["_k"], "left_anti")
+    padding = [F.lit(None).cast(f.dataType).alias(f.name) for f in fact.schema.fields]
+    lonely = lonely.select(*[lonely[c] for c in dim.columns], *padding)
+    return matched.unionByName(lonely)
 
 
 JOIN_COLUMNS = [

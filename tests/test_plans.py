@@ -57,3 +57,22 @@ def test_small_restaurant_side_is_broadcast_and_orders_not_shuffled(spark):
 def test_each_record_is_split_once(spark):
     p = plan(jobs.order_csv_load(spark, data_dir("sf0.01")))
     assert p.count("regexp_extract_all") == 1
+
+
+def test_large_restaurant_side_uses_a_splittable_inner_join(spark):
+    folder = data_dir("sf0.01")
+    j = restaurant_order_join(
+        jobs.enriched_restaurants(spark, folder), jobs.enriched_orders(spark, folder), broadcast_limit_bytes=0
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(j)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in p and "Inner" in p
+    assert "LeftOuter" not in p
+    assert j.count() == restaurant_order_join(
+        jobs.enriched_restaurants(spark, folder), jobs.enriched_orders(spark, folder)
+    ).count()
