@@ -56,11 +56,6 @@ def field_count(fields: Column) -> Column:
     return F.coalesce(F.size(fields), F.lit(0))
 
 
-def is_timestamp(text: Column) -> Column:
-    """Text is ``yyyy-MM-dd HH:mm:ss[.f{1,6}]`` naming a real date and time."""
-    return to_timestamp(text).isNotNull()
-
-
 def to_timestamp(text: Column) -> Column:
     """Parse checked timestamp text into timestamp_ntz (NULL when invalid)."""
     return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))

@@ -8,22 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def fold_label(label: str | None) -> str | None:
-    """Trim surrounding white space, bring to Unicode NFC, lower-case.
-
-    An empty result, or NULL, gives NULL.
-    """
-    if label is None:
-        return None
-    folded = unicodedata.normalize("NFC", label.strip()).lower()
-    return folded or None
-
-
 def category_key(col: Column) -> Column:
-    """Folded category key.  Apply to distinct labels: it runs in Python.
+    """Folded category key: trimmed of surrounding white space, Unicode NFC, lower case.
 
-    The vectorised function is built here so that it travels to the executors
-    by value and needs nothing of this package installed there.
+    An empty result, or NULL, gives NULL.  Apply it to distinct labels: it runs
+    in Python.  The vectorised function is built here so that it travels to
+    the executors by value and needs nothing of this package installed there.
     """
 
     def fold(labels):

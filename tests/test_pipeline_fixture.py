@@ -78,3 +78,21 @@ def test_reports_from_summary_equal_direct_aggregates(spark):
     bins = dict(j.groupBy("cooking_bin").count().collect())
     assert direct == fixtures.DISCOUNT_REPORT
     assert bins == fixtures.BIN_REPORT
+
+
+def test_folded_categories_merge_label_variants(spark):
+    labels = ["Caf\u00e9", "cafe\u0301", "  CAF\u00c9 ", "Thai", "thai", "   ", "", None]
+    rows = [(f"R{i}", "name", c, None, None, None) for i, c in enumerate(labels)]
+    r = enrich.enrich_restaurants(landing.land_restaurants(spark.createDataFrame(rows, fixtures.restaurants(spark).schema)))
+    orders = [
+        (None, "COMPLETED", 1, D(d), f"00000000-0000-4000-8000-{i:012d}", None, None, f"R{i}")
+        for i, d in enumerate(["1.00", "2.00", "3.00", "4.00", "6.00", "7.00", "8.00", "9.00"])
+    ]
+    o = enrich.enrich_orders(landing.land_orders(spark.createDataFrame(orders, fixtures.orders(spark).schema)))
+    got = {r.category_key: (r.avg_discount, r.restaurants, r.labels)
+           for r in reports.normalized_category_report(reports.restaurant_order_summary(r, o)).collect()}
+    assert got == {
+        "café": (D("2.00"), 3, 3),
+        "thai": (D("5.00"), 2, 2),
+        None: (D("8.00"), 3, 2),
+    }
