@@ -15,13 +15,13 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladle import schemas
 from ladle.operators import enrich, landing, reports
 from ladle.sinks.csv_export import export_csv, read_export
+from ladle.session import shared_dir
 from ladle.sinks.warehouse import Warehouse
 
 LANDED_ORDERS = "order_detail"
@@ -94,7 +94,7 @@ def transform(
     """Enrich, append the history tables, build and export both reports.
 
     Returns the two reports as read back from their exports.  The per
-    restaurant summary both reports come from is computed once and kept.
+    restaurant summary both reports come from is computed once and checkpointed.
     """
     wh = target.warehouse
     er = enrich.enrich_restaurants(landed_restaurants).select(*schemas.RESTAURANT_COLUMNS, "cooking_bin", "dt")
@@ -105,15 +105,15 @@ def transform(
     # task already holds one day's files and no shuffle is needed to write by day.
     wh.append(eo, ENRICHED_ORDERS, ["dt"], token=f"{run_id}-o", hook=hook)
     hook("appended:orders")
-    summary = reports.restaurant_order_summary(er, eo).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        export_csv(reports.avg_discount_by_category(summary), target.export_path(DISCOUNT_REPORT))
-        hook("exported:discount")
-        export_csv(reports.row_count_by_cooking_bin(summary), target.export_path(BIN_REPORT))
-        hook("exported:bins")
-    finally:
-        summary.unpersist()
     spark = landed_orders.sparkSession
+    shared_dir(spark)
+    # One row per restaurant, written once to the shared checkpoint folder:
+    # both exports read it, and a lost executor does not rescan the orders.
+    summary = reports.restaurant_order_summary(er, eo).checkpoint(eager=True)
+    export_csv(reports.avg_discount_by_category(summary), target.export_path(DISCOUNT_REPORT))
+    hook("exported:discount")
+    export_csv(reports.row_count_by_cooking_bin(summary), target.export_path(BIN_REPORT))
+    hook("exported:bins")
     return (
         read_export(spark, target.export_path(DISCOUNT_REPORT), DISCOUNT_REPORT_SCHEMA),
         read_export(spark, target.export_path(BIN_REPORT), BIN_REPORT_SCHEMA),
