@@ -12,6 +12,7 @@ readers never see the rows of a job that was cut off while writing.
 
 from __future__ import annotations
 
+import json
 import os
 import time
 import uuid
@@ -24,6 +25,9 @@ from ladle import schemas
 from ladle.sources.jdbc import write_mode
 
 STAGING = "_staging"
+# Hidden description of a table (schema, partition columns) kept in its
+# folder, so that a new session with an empty catalog registers it again.
+DESCRIPTION = "_table.json"
 Hook = Callable[[str], None]
 
 
@@ -39,6 +43,7 @@ class FileSystem:
         self._path_cls = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._path_cls(path).getFileSystem(conf)
+        self._io = jvm.org.apache.commons.io.IOUtils
 
     def path(self, p: str):
         return self._path_cls(p)
@@ -55,6 +60,20 @@ class FileSystem:
     def touch(self, p: str) -> None:
         self._fs.create(self.path(p), True).close()
 
+    def write_text(self, p: str, text: str) -> None:
+        out = self._fs.create(self.path(p), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def read_text(self, p: str) -> str:
+        stream = self._fs.open(self.path(p))
+        try:
+            return str(self._io.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
     def children(self, p: str) -> list[str]:
         if not self.exists(p):
             return []
@@ -100,11 +119,32 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'"
         )
 
-    def exists(self, table: str) -> bool:
+    def _in_catalog(self, table: str) -> bool:
         return bool(self.spark.catalog.tableExists(f"`{self.database}`.`{table}`"))
 
+    def _describe(self, table: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
+        text = json.dumps({"schema": schema.jsonValue(), "partition_by": list(partition_by)})
+        self.fs.write_text(f"{self.table_location(table)}/{DESCRIPTION}", text)
+
+    def _recover(self, table: str) -> bool:
+        """Register a table known only from its folder; False when there is none."""
+        path = f"{self.table_location(table)}/{DESCRIPTION}"
+        if not self.fs.exists(path):
+            return False
+        desc = json.loads(self.fs.read_text(path))
+        self.register(table, T.StructType.fromJson(desc["schema"]), desc["partition_by"])
+        return True
+
+    def exists(self, table: str) -> bool:
+        """True when the table is in the catalog or its folder describes it."""
+        return self._in_catalog(table) or self._recover(table)
+
     def list_tables(self) -> list[str]:
         """Lower-case names of the database's tables (temporary views excluded)."""
+        self.ensure_database()
+        for name in self.fs.children(self.location):
+            if not name.startswith(("_", ".")) and not self._in_catalog(name):
+                self._recover(name)
         return sorted(
             t.name.lower()
             for t in self.spark.catalog.listTables(self.database)
@@ -124,14 +164,18 @@ class Warehouse:
         if partition_by:
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+        self._describe(table, schema, partition_by)
 
     def recreate(self, table: str, schema: T.StructType) -> None:
         """Drop a managed table and create it empty with a declared schema."""
         self.ensure_database()
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         self.spark.sql(f"CREATE TABLE {self.name(table)} ({schemas.ddl(schema)}) USING {self.fmt}")
+        self._describe(table, schema, ())
 
     def read(self, table: str) -> DataFrame:
+        if not self._in_catalog(table):
+            self._recover(table)
         return self.spark.read.table(self.name(table))
 
     # -- writes ----------------------------------------------------------
@@ -162,6 +206,7 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.option("path", self.table_location(table)).saveAsTable(self.name(table))
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+        self._describe(table, df.schema, partition_by)
 
     def append(
         self,

@@ -111,3 +111,16 @@ def test_daily_counts_drop_late_and_null_times(spark):
         "20250330": (1, "2.00"),
         "20250402": (1, None),
     }
+
+
+def test_drop_loader_in_a_new_session_skips_processed_files(spark):
+    wh = _wh(spark)
+    recs = _deliveries(spark, 2)
+    OrderDropLoader(wh).run(recs)
+    # An empty catalog, as a new process with an in-memory catalog starts with.
+    for t in ["order_detail_landed", "order_detail_quarantine", "order_files_processed"]:
+        spark.sql(f"DROP TABLE IF EXISTS {wh.name(t)}")
+    loader = OrderDropLoader(Warehouse(spark, wh.root, wh.database))
+    loader.run(recs.unionByName(_deliveries(spark, 1, start=2)))
+    assert loader.landed().count() == 9
+    assert loader.landed().select("file_name", "record_no").distinct().count() == 9

@@ -85,3 +85,25 @@ def test_recreate_gives_empty_declared_table(spark):
     wh = _wh(spark)
     wh.recreate("s", spark.createDataFrame([], "id string, v int").schema)
     assert wh.read("s").count() == 0 and wh.read("s").columns == ["id", "v"]
+
+
+def _forget(spark, wh, tables):
+    for t in tables:
+        spark.sql(f"DROP TABLE IF EXISTS {wh.name(t)}")
+
+
+def test_new_session_finds_tables_in_their_folders(spark):
+    wh = _wh(spark)
+    df = spark.createDataFrame([("a", "20240101"), ("b", None)], "x string, dt string")
+    wh.overwrite(df, "landed", ["dt"])
+    wh.append(df, "history", ["dt"], token="r1")
+    wh.write(spark.createDataFrame([(1, 2)], "cooking_bin int, row_count bigint"), "report", "overwrite")
+    # An empty catalog, as a new process with an in-memory catalog starts with.
+    _forget(spark, wh, ["landed", "history", "report"])
+    again = Warehouse(spark, wh.root, wh.database)
+    assert again.list_tables() == ["history", "landed", "report"]
+    assert again.read("landed").schema["dt"].dataType.simpleString() == "string"
+    again.append(df, "history", ["dt"], token="r1")
+    assert again.read("history").count() == 2
+    _forget(spark, wh, ["history"])
+    assert Warehouse(spark, wh.root, wh.database).exists("history")
