@@ -124,3 +124,20 @@ def test_drop_loader_in_a_new_session_skips_processed_files(spark):
     loader.run(recs.unionByName(_deliveries(spark, 1, start=2)))
     assert loader.landed().count() == 9
     assert loader.landed().select("file_name", "record_no").distinct().count() == 9
+
+
+def test_restaurant_stream_late_file_loses_to_newer_records(spark):
+    root = tempfile.mkdtemp(prefix="ladle-dim-")
+    drop, ckpt = f"{root}/in", f"{root}/ckpt"
+    wh = Warehouse(spark, f"{root}/wh", unique_name("s"))
+    newer = R.files(spark, {"new.csv": (T0 + dt.timedelta(hours=2), ["A,newer,c,20,,", "B,only,c,,,"])}, R.RESTAURANT_HEADER)
+    older = R.files(spark, {"old.csv": (T0, ["A,older,c,10,,", "C,x,c,abc,,"])}, R.RESTAURANT_HEADER)
+    base = spark.createDataFrame([("A", "base", None, None, None, None), ("Z", "kept", None, None, None, None)],
+                                 "id string, restaurant_name string, category string, estimated_cooking_time decimal(5,1), "
+                                 "latitude decimal(38,18), longitude decimal(38,18)")
+    for wave in (newer, older):
+        wave.coalesce(1).write.mode("append").parquet(drop)
+        streams.restaurant_change_stream(streams.record_stream(spark, drop), wh, ckpt).awaitTermination()
+    got = {r.id: r.restaurant_name for r in streams.current_dimension(base, wh).collect()}
+    assert got == {"A": "newer", "B": "only", "Z": "kept"}
+    assert [r.reason for r in wh.read("restaurant_detail_quarantine").collect()] == ["estimated_cooking_time"]
