@@ -1,13 +1,15 @@
 """Warehouse tables: external Parquet tables in a catalog database.
 
 ``overwrite`` replaces a table whole (stale partitions included) with Spark's
-own overwrite.  ``append`` is all or nothing and idempotent per write token:
-the rows are first written by a Spark job into a hidden staging folder inside
-the table, and only a staging folder whose job committed (``_SUCCESS``) is
-published, by renaming its files into the partition folders under names that
-carry the token.  Publishing the same token again moves nothing, so a restarted
-job finishes an interrupted append without loss and without a second copy, and
-readers never see the rows of a job that was cut off while writing.
+own overwrite.  ``append`` is idempotent per write token: the rows are first
+written by a Spark job into a hidden staging folder inside the table, and only
+a staging folder whose job committed (``_SUCCESS``) is published, by renaming
+its files into the partition folders under names that carry the token.
+Readers never see rows of a job that was cut off while writing; a stop during
+the short publishing step leaves some of the files published, and the next
+call with the same token moves the rest.  Publishing the same token again
+moves nothing, so a restarted job finishes an interrupted append without loss
+and without a second copy.
 """
 
 from __future__ import annotations
@@ -167,11 +169,12 @@ class Warehouse:
         self._describe(table, schema, partition_by)
 
     def recreate(self, table: str, schema: T.StructType) -> None:
-        """Drop a managed table and create it empty with a declared schema."""
-        self.ensure_database()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"CREATE TABLE {self.name(table)} ({schemas.ddl(schema)}) USING {self.fmt}")
-        self._describe(table, schema, ())
+        """Replace a table by an empty one with a declared schema.
+
+        Written as an overwrite with no rows, so it also works when an earlier
+        session left the table's folder behind.
+        """
+        self.overwrite(self.spark.createDataFrame([], schema), table)
 
     def read(self, table: str) -> DataFrame:
         if not self._in_catalog(table):
