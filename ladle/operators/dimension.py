@@ -47,7 +47,9 @@ def restaurant_upsert(dimension: DataFrame, records: DataFrame) -> DataFrame:
     return out.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RESTAURANT_SOURCE.fields])
 
 
-def restaurant_history(dimension: DataFrame, records: DataFrame) -> DataFrame:
+def restaurant_history(
+    dimension: DataFrame, records: DataFrame, slice_rows: int = 1_000_000
+) -> DataFrame:
     """Type-2 history: one dated version per change of a restaurant's values.
 
     Version 1 is the dimension row (valid_from NULL) or, for a new id, its first
@@ -55,12 +57,25 @@ def restaurant_history(dimension: DataFrame, records: DataFrame) -> DataFrame:
     and a record whose values differ from the current version (NULL equal to
     NULL) closes it and opens the next one.  Because an unchanged record keeps
     the current values, comparing each record with its predecessor suffices.
+
+    One partially combined aggregate finds the largest number of records of
+    any id.  When every id fits in ``slice_rows`` the events are ordered per id
+    directly; otherwise they are cut into slices (``_history_by_slices``), so a
+    restaurant with a very large share of the records is spread over many
+    tasks.  Both plans give the same versions.
     """
+    largest = records.groupBy("id").count().agg(F.max("count")).first()[0] or 0
+    if largest < slice_rows:
+        return _history_by_id(dimension, records)
+    return _history_by_slices(dimension, records, slice_rows)
+
+
+def _events(dimension: DataFrame, records: DataFrame) -> DataFrame:
     base = dimension.select(
         *schemas.RESTAURANT_COLUMNS,
         F.lit(None).cast(T.TimestampType()).alias("file_time"),
         F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("bigint").alias("record_no"),
+        F.lit(0).cast("bigint").alias("record_no"),
         F.lit(0).alias("_src"),
     )
     recs = records.select(
@@ -70,17 +85,18 @@ def restaurant_history(dimension: DataFrame, records: DataFrame) -> DataFrame:
         "record_no",
         F.lit(1).alias("_src"),
     )
-    events = base.unionByName(recs)
+    return base.unionByName(recs)
+
+
+def _history_by_id(dimension: DataFrame, records: DataFrame) -> DataFrame:
+    """The history with one ordered window per id."""
+    events = _events(dimension, records)
     w = Window.partitionBy("id").orderBy("_src", "file_time", "file_name", "record_no")
-    same = F.lit(True)
-    for c in VALUE_COLUMNS:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    first = F.lag("_src").over(w).isNull()
-    events = events.withColumn("_opens", first | ~same)
-    versions = events.where("_opens")
-    wv = Window.partitionBy("id").orderBy("_src", "file_time", "file_name", "record_no")
-    versions = versions.withColumn("version", F.row_number().over(wv).cast("int"))
-    versions = versions.withColumn("valid_to", F.lead("file_time").over(wv))
+    values = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
+    prev = F.lag(values).over(w)
+    versions = events.withColumn("_opens", prev.isNull() | ~values.eqNullSafe(prev)).where("_opens")
+    versions = versions.withColumn("version", F.row_number().over(w).cast("int"))
+    versions = versions.withColumn("valid_to", F.lead("file_time").over(w))
     return versions.select(
         "id",
         "version",
@@ -89,3 +105,58 @@ def restaurant_history(dimension: DataFrame, records: DataFrame) -> DataFrame:
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+def _history_by_slices(dimension: DataFrame, records: DataFrame, slice_rows: int) -> DataFrame:
+    """The history with each id's events cut into slices of at most ``slice_rows``.
+
+    Predecessors, version numbers and end times are found inside each slice
+    (one delivered file and ``slice_rows`` consecutive record numbers) and
+    carried across slices through one summary row per slice, so no task holds
+    more than one slice of a restaurant with very many records.
+    """
+    events = _events(dimension, records).withColumn("_slice", F.floor(F.col("record_no") / slice_rows))
+    slice_key = ["id", "_src", "file_time", "file_name", "_slice"]
+    slice_order = ["_src", "file_time", "file_name", "_slice"]
+    values = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
+    in_slice = Window.partitionBy(*slice_key).orderBy("record_no")
+    across = Window.partitionBy("id").orderBy(*slice_order)
+
+    # The last values of the preceding slice of the same id.
+    slices = events.groupBy(*slice_key).agg(F.max_by(values, "record_no").alias("_last"))
+    slices = slices.select(
+        *[F.col(k).alias(f"_k_{k}") for k in slice_key], F.lag("_last").over(across).alias("_before")
+    )
+    ev = events.join(slices, [events[k].eqNullSafe(slices[f"_k_{k}"]) for k in slice_key]).select(
+        *[events[c] for c in events.columns], "_before"
+    )
+    prev = F.coalesce(F.lag(values).over(in_slice), F.col("_before"))
+    ev = ev.withColumn("_opens", prev.isNull() | ~values.eqNullSafe(prev))
+
+    # Version numbers: opens in earlier slices plus opens so far in this slice;
+    # a version ends where the next one opens, in this slice or a later one.
+    counts = ev.groupBy(*slice_key).agg(F.count_if("_opens").alias("_n"))
+    counts = counts.select(
+        *[F.col(k).alias(f"_k_{k}") for k in slice_key],
+        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.first(F.when(F.col("_n") > 0, F.col("file_time")), ignorenulls=True)
+        .over(across.rowsBetween(1, Window.unboundedFollowing))
+        .alias("_next_open"),
+        F.first(F.when(F.col("_n") > 0, F.lit(True)), ignorenulls=True)
+        .over(across.rowsBetween(1, Window.unboundedFollowing))
+        .alias("_later"),
+    )
+    versions = ev.where("_opens").join(counts, [ev[k].eqNullSafe(counts[f"_k_{k}"]) for k in slice_key]).select(
+        *[ev[c] for c in ev.columns], "_offset", "_next_open", "_later"
+    )
+    opens_in_slice = Window.partitionBy(*slice_key).orderBy("record_no")
+    next_here = F.lead("record_no").over(opens_in_slice)
+    versions = versions.select(
+        "id",
+        (F.col("_offset") + F.row_number().over(opens_in_slice)).cast("int").alias("version"),
+        *VALUE_COLUMNS,
+        F.col("file_time").alias("valid_from"),
+        F.when(next_here.isNotNull(), F.col("file_time")).otherwise(F.col("_next_open")).alias("valid_to"),
+        (next_here.isNull() & F.col("_later").isNull()).alias("is_current"),
+    )
+    return versions

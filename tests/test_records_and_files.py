@@ -148,3 +148,16 @@ def test_cooking_time_rounds_long_numerals_exactly(spark):
     flagged = csv_records.flag_restaurant_records(recs)
     got = {r.record_no: (r.reason, r.estimated_cooking_time) for r in flagged.collect()}
     assert got == {2: (None, D("10.0")), 3: (None, D("9999.9")), 4: ("estimated_cooking_time", None)}
+
+
+def test_history_does_not_depend_on_slicing(spark):
+    from ladle import jobs
+    from ladle.sources import tables as src
+    from tests.conftest import data_dir
+
+    folder = data_dir("odd")
+    base = src.read_restaurants(spark, folder)
+    valid = jobs.restaurant_csv_load(spark, folder)
+    whole = dimension.restaurant_history(base, valid)
+    sliced = dimension.restaurant_history(base, valid, slice_rows=2)
+    assert sorted(whole.collect()) == sorted(sliced.collect())
