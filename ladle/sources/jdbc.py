@@ -31,6 +31,7 @@ def read_jdbc(
     upper_bound: int | None = None,
     fetch_size: int = 10000,
     schema: T.StructType | None = None,
+    predicates: list[str] | None = None,
 ) -> DataFrame:
     """Read a whole table in ``num_partitions`` parallel slices.
 
@@ -40,6 +41,10 @@ def read_jdbc(
     doubled whatever the bounds.  Without a column the table is read in one
     slice.  Timestamps come back without a time zone.  ``schema`` casts the
     columns to declared types (e.g. wider decimals than the database keeps).
+
+    ``predicates`` slices a table without a usable numeric or time column: one
+    slice per WHERE condition, e.g. hash buckets written in the database's own
+    SQL.  The conditions must cover every row exactly once, NULLs included.
     """
     reader = (
         spark.read.format("jdbc")
@@ -59,7 +64,11 @@ def read_jdbc(
             .option("upperBound", str(upper_bound))
             .option("numPartitions", str(num_partitions))
         )
-    df = reader.load()
+    if predicates:
+        props = {"fetchsize": str(fetch_size), "preferTimestampNTZ": "true", **(properties or {})}
+        df = spark.read.jdbc(url, table, predicates=predicates, properties=props)
+    else:
+        df = reader.load()
     if schema is not None:
         by_name = {c.lower(): c for c in df.columns}
         df = df.select(*[df[by_name[f.name.lower()]].cast(f.dataType).alias(f.name) for f in schema])

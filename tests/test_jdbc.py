@@ -42,3 +42,14 @@ def test_modes(spark):
     with pytest.raises(ValueError):
         jdbc.write_jdbc(df, url, "T", "ignore", DERBY)
     assert jdbc.read_jdbc(spark, url, "T", READ).count() == 2
+
+
+def test_predicate_slices_cover_every_row_once(spark):
+    url = _url()
+    orders = src.read_orders(spark, data_dir("odd"))
+    jdbc.write_jdbc(orders, url, "ORDERS", "overwrite", DERBY)
+    # Raw SQL: the table's columns were created as quoted lower-case names.
+    slices = ['"price" < 200', '"price" >= 200 AND "price" < 500', '"price" >= 500', '"price" IS NULL']
+    back = jdbc.read_jdbc(spark, url, "ORDERS", READ, schema=schemas.ORDER_SOURCE, predicates=slices)
+    assert back.rdd.getNumPartitions() == 4
+    assert bag(back.collect()) == bag(orders.collect())
