@@ -35,3 +35,16 @@ def test_export_round_trip_and_single_file(spark):
         assert fh.readline() == "category,avg_discount\n"
     back = read_export(spark, out, "category string, avg_discount decimal(24,2)")
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_bad_row_aborts_the_load(spark):
+    import pytest
+
+    folder = tempfile.mkdtemp(prefix="ladle-csv-bad-")
+    path = os.path.join(folder, "in.csv")
+    with open(path, "w") as fh:
+        fh.write("k,v\n1,a\nnot a number,b\n")
+    with pytest.raises(Exception):
+        read_typed_csv(spark, path, SCHEMA).collect()
+    rows = read_typed_csv(spark, path, SCHEMA, fail_fast=False).collect()
+    assert sorted((r.k, r.v) for r in rows if r.k is not None) == [(1, "a")]
