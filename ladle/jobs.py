@@ -19,7 +19,7 @@ from ladle.operators.join import restaurant_order_join as join_restaurants_order
 from ladle.plans import refresh as plan
 from ladle.plans.dimension_store import DimensionStore
 from ladle.plans.drops import OrderDropLoader
-from ladle.session import new_work_dir, unique_name
+from ladle.session import new_work_dir, shared_dir, unique_name
 from ladle.sinks.csv_export import export_csv, read_export
 from ladle.sinks.warehouse import Warehouse
 from ladle.sources import csv_records
@@ -221,9 +221,12 @@ def order_csv_copy(spark: SparkSession, folder: str) -> DataFrame:
     Rows of the files that load are appended to a typed table in a fresh
     warehouse; the outcome per file is returned.
     """
+    shared_dir(spark)
     records = src.read_order_records(spark, folder)
     flagged = csv_records.flag_order_records(records)
-    outcome = files.copy_outcome(flagged, records, F.col("reason").isNotNull())
+    # One row per file, kept in the shared folder: it both picks the rows to
+    # load and is the result, so the records are checked only once more.
+    outcome = files.copy_outcome(flagged, records, F.col("reason").isNotNull()).checkpoint()
     wh = Warehouse(spark, new_work_dir(spark, "order_csv_copy"), unique_name("source"))
     wh.recreate(src.ORDER_DETAIL, schemas.ORDER_SOURCE)
     good = flagged.join(outcome.where("loaded").select("file_name"), "file_name", "left_semi")
@@ -233,12 +236,13 @@ def order_csv_copy(spark: SparkSession, folder: str) -> DataFrame:
 
 def restaurant_csv_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-file bulk copy of each restaurant file into a fresh keyed table."""
+    shared_dir(spark)
     records = src.read_restaurant_records(spark, folder)
     flagged = files.repeats_earlier_id(csv_records.flag_restaurant_records(records))
     column_fault = F.lit(False)
     for r in csv_records.RESTAURANT_RULES[:-1]:
         column_fault = column_fault | F.col(f"bad_{r}")
-    outcome = files.copy_outcome(flagged, records, column_fault | F.col("repeats_id"))
+    outcome = files.copy_outcome(flagged, records, column_fault | F.col("repeats_id")).checkpoint()
     wh = Warehouse(spark, new_work_dir(spark, "restaurant_csv_copy"), unique_name("source"))
     wh.recreate(src.RESTAURANT_DETAIL, schemas.RESTAURANT_SOURCE)
     good = flagged.join(outcome.where("loaded").select("file_name"), "file_name", "left_semi")
