@@ -368,3 +368,9 @@ def late_order_report(spark: SparkSession, folder: str) -> DataFrame:
     flagged = _flagged_orders(spark, folder)
     valid = flagged.where(F.col("reason").isNull()).select("file_name", "file_time", "order_created_timestamp")
     return reports.late_order_report(valid)
+
+
+def status_transition_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Status changes of order ids across delivered order records."""
+    valid = _flagged_orders(spark, folder).where(F.col("reason").isNull())
+    return reports.status_transition_report(valid.select("file_name", "file_time", "record_no", "id", "status"))

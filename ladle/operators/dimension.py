@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ladle import schemas
+from ladle.operators.sequences import with_previous
 
 VALUE_COLUMNS = schemas.RESTAURANT_COLUMNS[1:]
 
@@ -115,23 +116,14 @@ def _history_by_slices(dimension: DataFrame, records: DataFrame, slice_rows: int
     carried across slices through one summary row per slice, so no task holds
     more than one slice of a restaurant with very many records.
     """
-    events = _events(dimension, records).withColumn("_slice", F.floor(F.col("record_no") / slice_rows))
-    slice_key = ["id", "_src", "file_time", "file_name", "_slice"]
-    slice_order = ["_src", "file_time", "file_name", "_slice"]
     values = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
-    in_slice = Window.partitionBy(*slice_key).orderBy("record_no")
+    slice_order = ["_src", "file_time", "file_name", "_slice"]
+    slice_key = ["id", *slice_order]
     across = Window.partitionBy("id").orderBy(*slice_order)
-
-    # The last values of the preceding slice of the same id.
-    slices = events.groupBy(*slice_key).agg(F.max_by(values, "record_no").alias("_last"))
-    slices = slices.select(
-        *[F.col(k).alias(f"_k_{k}") for k in slice_key], F.lag("_last").over(across).alias("_before")
-    )
-    ev = events.join(slices, [events[k].eqNullSafe(slices[f"_k_{k}"]) for k in slice_key]).select(
-        *[events[c] for c in events.columns], "_before"
+    ev = with_previous(
+        _events(dimension, records), "id", ["_src", "file_time", "file_name"], "record_no", values, slice_rows
     )
-    prev = F.coalesce(F.lag(values).over(in_slice), F.col("_before"))
-    ev = ev.withColumn("_opens", prev.isNull() | ~values.eqNullSafe(prev))
+    ev = ev.withColumn("_opens", F.col("_prev").isNull() | ~values.eqNullSafe(F.col("_prev"))).drop("_prev")
 
     # Version numbers: opens in earlier slices plus opens so far in this slice;
     # a version ends where the next one opens, in this slice or a later one.

@@ -21,6 +21,7 @@ from ladle.functions import mean_from_sum
 from ladle.functions.columns import COOKING_BIN_DEFAULT, COOKING_BINS, cooking_bin
 from ladle.functions.text import category_key
 from ladle.operators.join import BROADCAST_LIMIT_BYTES, broadcast_if_small
+from ladle.operators.sequences import with_previous
 
 
 def order_totals(orders: DataFrame, keys: tuple[str, ...] = ("restaurant_id",)) -> DataFrame:
@@ -233,3 +234,26 @@ def late_order_report(valid_orders: DataFrame, lateness_seconds: int = 48 * 3600
         F.count_if(F.col("order_created_timestamp").isNull()).cast("bigint").alias("null_time_records"),
         F.floor(F.max(lag) / F.lit(1_000_000)).cast("bigint").alias("max_lag_seconds"),
     )
+
+
+def status_transition_report(valid_orders: DataFrame, slice_rows: int = 1_000_000) -> DataFrame:
+    """How often an order's status changes from one value to another across deliveries.
+
+    Input: valid delivered order records (file_name, file_time, record_no, id,
+    status).  Per non-NULL order id, records are taken in (file_time,
+    file_name, record_no) order; status is folded (surrounding white space
+    trimmed, upper case, empty as NULL).  Each record whose folded status
+    differs from the previous record's of the same id (NULL equal to NULL)
+    counts as one transition.  One row per (from_status, to_status):
+    transitions and orders (distinct ids with that transition).
+    """
+    folded = F.upper(_strip(F.col("status")))
+    rows = valid_orders.where(F.col("id").isNotNull()).select(
+        "id", "file_time", "file_name", "record_no", F.when(folded != "", folded).alias("status")
+    )
+    ev = with_previous(rows, "id", ["file_time", "file_name"], "record_no", F.struct("status"), slice_rows)
+    changes = ev.where(F.col("_prev").isNotNull() & ~F.col("status").eqNullSafe(F.col("_prev.status")))
+    return changes.groupBy(F.col("_prev.status").alias("from_status"), F.col("status").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.count_distinct("id").alias("orders"),
+    )

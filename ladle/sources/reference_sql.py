@@ -225,3 +225,16 @@ SELECT file_name, file_time, count(*) AS valid_records,
        CAST(floor(max(lag) / 1000000) AS BIGINT) AS max_lag_seconds
 FROM lags GROUP BY file_name, file_time
 """
+
+STATUS_TRANSITION_REPORT = ORDER_FLAGS + """,
+folded AS (
+  SELECT id, file_time, file_name, record_no,
+         nullif(upper(regexp_replace(status, '^\\s+|\\s+$', '', 'g')), '') AS status
+  FROM valid WHERE id IS NOT NULL),
+seq AS (
+  SELECT *, lag(status) OVER w AS prev_status, row_number() OVER w AS n
+  FROM folded WINDOW w AS (PARTITION BY id ORDER BY file_time, file_name, record_no))
+SELECT prev_status AS from_status, status AS to_status, count(*) AS transitions, count(DISTINCT id) AS orders
+FROM seq WHERE n > 1 AND status IS DISTINCT FROM prev_status
+GROUP BY 1, 2
+"""

@@ -161,3 +161,18 @@ def test_history_does_not_depend_on_slicing(spark):
     whole = dimension.restaurant_history(base, valid)
     sliced = dimension.restaurant_history(base, valid, slice_rows=2)
     assert sorted(whole.collect()) == sorted(sliced.collect())
+
+
+def test_status_transitions_do_not_depend_on_slicing(spark):
+    from ladle import jobs
+    from ladle.operators import reports
+    from tests.conftest import data_dir
+
+    valid = jobs.order_csv_load(spark, data_dir("sf0.01")).join(
+        spark.read.parquet(f"{data_dir('sf0.01')}/order_detail_csv.parquet").select("file_name", "file_time").distinct(),
+        "file_name",
+    ).select("file_name", "file_time", "record_no", "id", "status")
+    whole = reports.status_transition_report(valid)
+    sliced = reports.status_transition_report(valid, slice_rows=2)
+    rows = sorted(whole.collect(), key=str)
+    assert rows and rows == sorted(sliced.collect(), key=str)
