@@ -374,3 +374,9 @@ def status_transition_report(spark: SparkSession, folder: str) -> DataFrame:
     """Status changes of order ids across delivered order records."""
     valid = _flagged_orders(spark, folder).where(F.col("reason").isNull())
     return reports.status_transition_report(valid.select("file_name", "file_time", "record_no", "id", "status"))
+
+
+def restaurant_history_asof_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed order with the restaurant version valid at its order time."""
+    history = restaurant_history_scd2(spark, folder)
+    return dimension.orders_with_restaurant_version(landed_orders(spark, folder), history)

@@ -152,3 +152,88 @@ def _history_by_slices(dimension: DataFrame, records: DataFrame, slice_rows: int
         (next_here.isNull() & F.col("_later").isNull()).alias("is_current"),
     )
     return versions
+
+
+# Start of time for the first version of a restaurant known from the dimension.
+_BEGINNING = "0001-01-01 00:00:00"
+
+
+def orders_with_restaurant_version(
+    orders: DataFrame, history: DataFrame, broadcast_limit_bytes: int | None = None
+) -> DataFrame:
+    """Each order with the restaurant version valid at its order time (as-of join).
+
+    The order time is read as UTC; a version is valid from ``valid_from``
+    (NULL: since always) up to, not including, ``valid_to``.  Orders with a
+    NULL time or restaurant id, or of a restaurant without a version by then,
+    get NULL version columns; every order row is kept.
+
+    Version starts and orders of a restaurant form one stream in time order
+    (a start before an order at the same instant).  The stream is range
+    partitioned by (id, time), so each partition holds a contiguous stretch of
+    it and a restaurant with very many orders spans many partitions.  Each
+    order takes the latest start before it in its partition, or else the last
+    start of the restaurant's earlier partitions, carried by one summary row
+    per partition.  The version's values are then attached by an equi-join on
+    (id, version), with the versions broadcast when proven small.
+    """
+    from ladle.operators.join import BROADCAST_LIMIT_BYTES, broadcast_if_small
+    from ladle.session import shared_dir
+
+    shared_dir(orders.sparkSession)
+    limit = BROADCAST_LIMIT_BYTES if broadcast_limit_bytes is None else broadcast_limit_bytes
+    order_us = F.timestamp_diff(
+        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("order_created_timestamp")
+    )
+    row = F.struct(*[F.col(c) for c in orders.columns])
+    keyed = orders.select(F.timestamp_micros(order_us).alias("_t"), row.alias("_order"))
+    timed = keyed.where(F.col("_t").isNotNull() & F.col("_order.restaurant_id").isNotNull())
+    untimed = keyed.where(F.col("_t").isNull() | F.col("_order.restaurant_id").isNull())
+    starts = history.select(
+        F.col("id").alias("_id"),
+        F.coalesce("valid_from", F.lit(_BEGINNING).cast("timestamp")).alias("_t"),
+        F.lit(0).alias("_kind"),
+        F.col("version").alias("_version"),
+        F.lit(None).cast(keyed.schema["_order"].dataType).alias("_order"),
+    )
+    stream = starts.unionByName(
+        timed.select(
+            F.col("_order.restaurant_id").alias("_id"), "_t", F.lit(1).alias("_kind"),
+            F.lit(None).cast("int").alias("_version"), "_order",
+        )
+    )
+    # The partition number is written once with the rows (a reliable checkpoint
+    # in the shared folder), so both uses below see the same partitioning.
+    ranged = stream.repartitionByRange("_id", "_t", "_kind").withColumn("_part", F.spark_partition_id())
+    ranged = ranged.checkpoint(eager=True)
+    in_part = Window.partitionBy("_id", "_part").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    ranged = ranged.withColumn("_here", F.last("_version", ignorenulls=True).over(in_part))
+    last_start = ranged.groupBy("_id", "_part").agg(
+        F.max_by(F.col("_version"), F.when(F.col("_kind") == 0, F.struct("_t", "_kind"))).alias("_last")
+    )
+    before = Window.partitionBy("_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_start.select(
+        F.col("_id").alias("_cid"),
+        F.col("_part").alias("_cpart"),
+        F.last("_last", ignorenulls=True).over(before).alias("_carried"),
+    )
+    picked = (
+        ranged.where(F.col("_kind") == 1)
+        .join(carried, (F.col("_id") == F.col("_cid")) & (F.col("_part") == F.col("_cpart")))
+        .select("_order", F.coalesce("_here", "_carried").alias("version"))
+    )
+    every = picked.unionByName(untimed.select("_order", F.lit(None).cast("int").alias("version")))
+    flat = every.select("_order.*", "version")
+    versions = broadcast_if_small(
+        history.select(
+            F.col("id").alias("_vid"), F.col("version").alias("_vversion"),
+            "restaurant_name", "category", "estimated_cooking_time",
+        ),
+        limit,
+    )
+    out = flat.join(
+        versions,
+        (flat["restaurant_id"] == versions["_vid"]) & (flat["version"] == versions["_vversion"]),
+        "left",
+    )
+    return out.select(*orders.columns, "version", "restaurant_name", "category", "estimated_cooking_time")

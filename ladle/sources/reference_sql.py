@@ -1,5 +1,6 @@
 """DuckDB statements of what the delivered-record queries return."""
 
+from ladle.reference_sql_parts import LANDED_ORDERS_CTE
 from ladle.functions.records import (
     DECIMAL_TEXT,
     INTEGER_TEXT,
@@ -238,3 +239,13 @@ SELECT prev_status AS from_status, status AS to_status, count(*) AS transitions,
 FROM seq WHERE n > 1 AND status IS DISTINCT FROM prev_status
 GROUP BY 1, 2
 """
+
+RESTAURANT_HISTORY_ASOF_JOIN = f"""
+WITH {LANDED_ORDERS_CTE.strip()},
+history AS ({RESTAURANT_HISTORY_SCD2})
+SELECT o.*, h.version, h.restaurant_name, h.category, h.estimated_cooking_time
+FROM landed_orders o LEFT JOIN history h
+  ON h.id = o.restaurant_id AND o.order_created_timestamp IS NOT NULL
+ AND (h.valid_from IS NULL OR epoch_us(h.valid_from) <= epoch_us(CAST(o.order_created_timestamp AS TIMESTAMP)))
+ AND (h.valid_to IS NULL OR epoch_us(CAST(o.order_created_timestamp AS TIMESTAMP)) < epoch_us(h.valid_to))
+"""

@@ -176,3 +176,44 @@ def test_status_transitions_do_not_depend_on_slicing(spark):
     sliced = reports.status_transition_report(valid, slice_rows=2)
     rows = sorted(whole.collect(), key=str)
     assert rows and rows == sorted(sliced.collect(), key=str)
+
+
+def test_asof_join_across_many_partitions_matches_brute_force(spark):
+    import datetime as dtm
+
+    from ladle import schemas as S
+
+    t0 = dtm.datetime(2025, 1, 1)
+    # Made-up history: restaurant A changes at three instants, B has one version from a record.
+    history = spark.createDataFrame(
+        [("A", 1, "a1", None, None, None, None, None, t0 + dtm.timedelta(hours=10), False),
+         ("A", 2, "a2", None, None, None, None, t0 + dtm.timedelta(hours=10), t0 + dtm.timedelta(hours=50), False),
+         ("A", 3, "a3", None, None, None, None, t0 + dtm.timedelta(hours=50), None, True),
+         ("B", 1, "b1", None, None, None, None, t0 + dtm.timedelta(hours=30), None, True)],
+        "id string, version int, restaurant_name string, category string, estimated_cooking_time decimal(5,1), "
+        "latitude decimal(38,18), longitude decimal(38,18), valid_from timestamp, valid_to timestamp, is_current boolean",
+    )
+    rows = []
+    for i in range(400):
+        rid = "A" if i % 4 else "B"
+        ts = None if i % 97 == 0 else t0 + dtm.timedelta(minutes=15 * i)
+        rows.append((ts, "COMPLETED", i, None, f"o{i}", None, None, rid if i % 89 else None))
+    orders = spark.createDataFrame(rows, S.ORDER_SOURCE)
+
+    def expected(ts, rid):
+        if ts is None or rid is None:
+            return None
+        for r in history.collect():
+            if r.id == rid and (r.valid_from is None or r.valid_from <= ts) and (r.valid_to is None or ts < r.valid_to):
+                return r.version
+        return None
+
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = {r.id: r.version for r in dimension.orders_with_restaurant_version(orders, history).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert got == {f"o{i}": expected(r[0], r[7]) for i, r in enumerate(rows)}
+    assert len(got) == 400
