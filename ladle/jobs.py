@@ -380,3 +380,13 @@ def restaurant_history_asof_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed order with the restaurant version valid at its order time."""
     history = restaurant_history_scd2(spark, folder)
     return dimension.orders_with_restaurant_version(landed_orders(spark, folder), history)
+
+
+def driver_daily_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver and order day: orders, completed, cancelled, restaurants served."""
+    return reports.driver_daily_workload(landed_orders(spark, folder))
+
+
+def repeat_customer_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per restaurant category: customers, repeat customers and their order share."""
+    return reports.repeat_customer_report(src.read_restaurants(spark, folder), src.read_orders(spark, folder))

@@ -134,3 +134,29 @@ SELECT id, count(*) AS versions, sum(copies) AS order_rows,
        list_sort(coalesce(list(DISTINCT status) FILTER (WHERE status IS NOT NULL), [])) AS statuses
 FROM dedup WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
 """
+
+DRIVER_DAILY_WORKLOAD = f"""
+WITH {LANDED_ORDERS_CTE.strip()},
+folded AS (SELECT *, upper(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) AS s FROM landed_orders)
+SELECT driver_id, dt, count(*) AS order_rows,
+       count(*) FILTER (WHERE s = 'COMPLETED') AS completed_rows,
+       count(*) FILTER (WHERE s = 'CANCELLED') AS cancelled_rows,
+       count(DISTINCT restaurant_id) AS restaurants
+FROM folded WHERE driver_id IS NOT NULL GROUP BY driver_id, dt
+"""
+
+REPEAT_CUSTOMER_REPORT = """
+WITH per_user AS (
+  SELECT r.category, o.user_id, count(*) AS n
+  FROM restaurant_detail r JOIN order_detail o ON o.restaurant_id = r.id
+  WHERE o.user_id IS NOT NULL GROUP BY r.category, o.user_id),
+stats AS (
+  SELECT category, count(*) AS customers, count(*) FILTER (WHERE n >= 2) AS repeat_customers,
+         sum(n) AS orders, coalesce(sum(n) FILTER (WHERE n >= 2), 0) AS repeat_orders
+  FROM per_user GROUP BY category),
+cats AS (SELECT DISTINCT category FROM restaurant_detail)
+SELECT c.category, coalesce(customers, 0) AS customers, coalesce(repeat_customers, 0) AS repeat_customers,
+       CAST(coalesce(orders, 0) AS BIGINT) AS orders, CAST(coalesce(repeat_orders, 0) AS BIGINT) AS repeat_orders,
+       CASE WHEN orders > 0 THEN repeat_orders / orders END AS repeat_order_share
+FROM cats c LEFT JOIN stats s ON c.category IS NOT DISTINCT FROM s.category
+"""

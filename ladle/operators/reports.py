@@ -257,3 +257,60 @@ def status_transition_report(valid_orders: DataFrame, slice_rows: int = 1_000_00
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct("id").alias("orders"),
     )
+
+
+def driver_daily_workload(landed: DataFrame) -> DataFrame:
+    """Per driver and order day: orders, completed and cancelled ones, restaurants served.
+
+    Orders without a driver are left out; status is folded (surrounding white
+    space trimmed, upper case) before it is compared.
+    """
+    status = F.upper(_strip(F.col("status")))
+    return landed.where(F.col("driver_id").isNotNull()).groupBy("driver_id", "dt").agg(
+        F.count(F.lit(1)).alias("order_rows"),
+        F.count_if(status == "COMPLETED").cast("bigint").alias("completed_rows"),
+        F.count_if(status == "CANCELLED").cast("bigint").alias("cancelled_rows"),
+        F.count_distinct("restaurant_id").alias("restaurants"),
+    )
+
+
+def repeat_customer_report(
+    restaurants: DataFrame, orders: DataFrame, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """Per restaurant category: customers, repeat customers and their share of orders.
+
+    Over the restaurant-order join, orders with a user: a customer repeats in a
+    category with two or more order rows there.  Every category of the
+    restaurants appears (NULL its own group); repeat_order_share is NULL
+    without orders.  Orders are first counted per (restaurant, user) on the
+    map side, then per (category, user).
+    """
+    per_user = (
+        orders.where(F.col("restaurant_id").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy("restaurant_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    r = broadcast_if_small(restaurants.select("id", "category"), broadcast_limit_bytes)
+    by_cat = (
+        per_user.join(r, per_user["restaurant_id"] == r["id"], "inner")
+        .groupBy("category", "user_id")
+        .agg(F.sum("n").alias("n"))
+    )
+    stats = by_cat.groupBy("category").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("n") >= 2).cast("bigint").alias("repeat_customers"),
+        F.sum("n").cast("bigint").alias("orders"),
+        F.coalesce(F.sum(F.when(F.col("n") >= 2, F.col("n"))), F.lit(0)).cast("bigint").alias("repeat_orders"),
+    )
+    cats = restaurants.select(F.col("category").alias("_cat")).distinct()
+    out = cats.join(stats, cats["_cat"].eqNullSafe(stats["category"]), "left")
+    return out.select(
+        F.col("_cat").alias("category"),
+        F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
+        F.coalesce("repeat_customers", F.lit(0)).cast("bigint").alias("repeat_customers"),
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce("repeat_orders", F.lit(0)).cast("bigint").alias("repeat_orders"),
+        F.when(F.col("orders") > 0, F.col("repeat_orders").cast("double") / F.col("orders").cast("double")).alias(
+            "repeat_order_share"
+        ),
+    )
