@@ -390,3 +390,8 @@ def driver_daily_workload(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_customer_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per restaurant category: customers, repeat customers and their order share."""
     return reports.repeat_customer_report(src.read_restaurants(spark, folder), src.read_orders(spark, folder))
+
+
+def category_day_of_week_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows and mean discount per restaurant category and weekday."""
+    return reports.category_day_of_week_report(src.read_restaurants(spark, folder), landed_orders(spark, folder))

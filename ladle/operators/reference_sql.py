@@ -160,3 +160,11 @@ SELECT c.category, coalesce(customers, 0) AS customers, coalesce(repeat_customer
        CASE WHEN orders > 0 THEN repeat_orders / orders END AS repeat_order_share
 FROM cats c LEFT JOIN stats s ON c.category IS NOT DISTINCT FROM s.category
 """
+
+CATEGORY_DAY_OF_WEEK_REPORT = f"""
+WITH {LANDED_ORDERS_CTE.strip()}
+SELECT r.category, CAST(isodow(o.order_created_timestamp) AS INTEGER) AS day_of_week, count(*) AS order_rows,
+       {exact_mean("sum(" + cents("o.discount") + ")", "count(o.discount)")} AS avg_discount
+FROM restaurant_detail r JOIN landed_orders o ON o.restaurant_id = r.id
+GROUP BY 1, 2
+"""

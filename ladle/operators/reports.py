@@ -314,3 +314,22 @@ def repeat_customer_report(
             "repeat_order_share"
         ),
     )
+
+
+def category_day_of_week_report(restaurants: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order rows and mean discount per restaurant category and weekday of the order time.
+
+    Over the restaurant-order join, rows that carry an order; weekday is ISO
+    (1 Monday to 7 Sunday) of the wall-clock order time, NULL when the time is
+    NULL.  Orders are reduced per (restaurant, weekday) before the join.
+    """
+    totals = order_totals(
+        orders.withColumn("day_of_week", (F.weekday("order_created_timestamp") + 1).cast("int")),
+        ("restaurant_id", "day_of_week"),
+    )
+    r = restaurants.select("id", "category")
+    j = totals.join(r, totals["restaurant_id"] == r["id"], "inner")
+    return j.groupBy("category", "day_of_week").agg(
+        F.sum("order_rows").cast("bigint").alias("order_rows"),
+        mean_from_sum(F.sum("discount_sum"), F.sum("discount_rows")).alias("avg_discount"),
+    )
