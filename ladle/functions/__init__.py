@@ -6,6 +6,7 @@ from ladle.functions.columns import (
     fill_null,
     round_half_up,
     mean_from_sum,
+    order_instant_micros,
 )
 
-__all__ = ["cooking_bin", "day_key", "fill_null", "round_half_up", "mean_from_sum"]
+__all__ = ["cooking_bin", "day_key", "fill_null", "round_half_up", "mean_from_sum", "order_instant_micros"]

@@ -54,19 +54,28 @@ def day_key(ts: Column | str) -> Column:
     return F.date_format(F.col(ts) if isinstance(ts, str) else ts, "yyyyMMdd")
 
 
+def order_instant_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970 of a wall-clock time read as UTC, in any session time zone."""
+    since = (F.col(ts) if isinstance(ts, str) else ts) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (since.cast("interval second").cast(T.DecimalType(20, 6)) * 1_000_000).cast("bigint")
+
+
 def mean_from_sum(total: Column, count: Column) -> Column:
     """Mean of 2-decimal values from their sum and count, exactly as ``avg`` gives it.
 
     Spark's ``avg`` of a decimal(23,2) column is the exact quotient rounded
-    half away from zero to 6 places.  Dividing a decimal(20,2) sum by a
-    decimal(18,0) count makes Spark keep 20 places.  The true mean of n
-    values in cents lies at least 1 / (2e6 n) from any 6-place tie, which is
-    more than that division's rounding error while n < 1e13, so rounding the
-    20-place quotient to 6 places gives exactly ``avg``'s result.  Sums beyond
-    decimal(20,2) fail loudly rather than round.  The 6-place mean is then
-    rounded half away from zero to 2 places: decimal(24,2).  NULL when
-    ``count`` is 0 or NULL.
+    half away from zero to 6 places.  The sum is cut into a multiple of the
+    count, which divides without a rest, and a remainder below the count,
+    whose quotient Spark keeps to 20 places.  The true mean of n values in
+    cents lies at least 1 / (2e6 n) from any 6-place tie, more than that
+    division's rounding error while n < 1e13, so rounding to 6 places gives
+    ``avg``'s result for sums of any size.  The 6-place mean is then rounded
+    half away from zero to 2 places: decimal(24,2).  NULL when ``count`` is 0
+    or NULL.
     """
-    quotient = F.try_divide(total.cast(T.DecimalType(20, 2)), count.cast(T.DecimalType(18, 0)))
-    six = quotient.cast(schemas.AVG_DISCOUNT_INNER)
+    n = F.nullif(count, F.lit(0)).cast(T.DecimalType(18, 0))
+    whole_sum = total.cast(T.DecimalType(38, 2))
+    rest = (whole_sum % n).cast(T.DecimalType(20, 2))
+    whole = ((whole_sum - rest) / n).cast(T.DecimalType(25, 0))
+    six = (whole + (rest / n).cast(T.DecimalType(8, 6))).cast(schemas.AVG_DISCOUNT_INNER)
     return F.round(six, 2).cast(schemas.AVG_DISCOUNT)

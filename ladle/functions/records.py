@@ -13,21 +13,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One CSV field: a quoted field with doubled quotes inside, or unquoted text
-# without commas or quotes.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# without commas or quotes.  Repeats are possessive: they take no stack, so a
+# field may be of any length.
+_FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
 # A whole record made of such fields.
-_WELL_FORMED = "^" + _FIELD + "(?:," + _FIELD + ")*$"
+_WELL_FORMED = "^" + _FIELD + "(?:," + _FIELD + r")*+\z"
 # Each field with the separator before it; the record is split with a comma
 # put in front, so that every match starts with a comma and none is empty.
 _EACH_FIELD = r",(" + _FIELD + ")"
 
 # Exact text forms accepted by the source table's column types.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-INTEGER_TEXT = r"^[+-]?\d+$"
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+INTEGER_TEXT = r"^[+-]?\d+\z"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 # 32 hex digits, a hyphen allowed after any group of four, optionally braced.
 _UUID_BODY = r"[0-9a-fA-F]{4}(-?[0-9a-fA-F]{4}){7}"
-UUID_TEXT = r"^(\{" + _UUID_BODY + r"\}|" + _UUID_BODY + r")$"
+UUID_TEXT = r"^(\{" + _UUID_BODY + r"\}|" + _UUID_BODY + r")\z"
 
 
 def split_fields(record: Column) -> Column:

@@ -235,7 +235,11 @@ def order_csv_copy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restaurant_csv_copy(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole-file bulk copy of each restaurant file into a fresh keyed table."""
+    """Whole-file bulk copy of each restaurant file into a fresh table of its own.
+
+    The tables are the partitions of one, by file name: ids are unique in each
+    of them, and a load replaces what the file's partition held.
+    """
     shared_dir(spark)
     records = src.read_restaurant_records(spark, folder)
     flagged = files.repeats_earlier_id(csv_records.flag_restaurant_records(records))
@@ -244,9 +248,8 @@ def restaurant_csv_copy(spark: SparkSession, folder: str) -> DataFrame:
         column_fault = column_fault | F.col(f"bad_{r}")
     outcome = files.copy_outcome(flagged, records, column_fault | F.col("repeats_id")).checkpoint()
     wh = Warehouse(spark, new_work_dir(spark, "restaurant_csv_copy"), unique_name("source"))
-    wh.recreate(src.RESTAURANT_DETAIL, schemas.RESTAURANT_SOURCE)
     good = flagged.join(outcome.where("loaded").select("file_name"), "file_name", "left_semi")
-    good.select(*schemas.RESTAURANT_COLUMNS).write.insertInto(wh.name(src.RESTAURANT_DETAIL))
+    wh.overwrite(good.select(*schemas.RESTAURANT_COLUMNS, "file_name"), src.RESTAURANT_DETAIL, ["file_name"])
     return outcome
 
 
@@ -283,14 +286,14 @@ def order_drop_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 def land_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Landed orders read back after the landing overwrite."""
     t = _target(spark, "land_orders")
-    o, _ = plan.land(t, src.read_orders(spark, folder), src.read_restaurants(spark, folder))
+    o = plan.land_orders(t, src.read_orders(spark, folder))
     return o.select(*schemas.ORDER_COLUMNS, "dt")
 
 
 def land_restaurants(spark: SparkSession, folder: str) -> DataFrame:
     """Landed restaurant snapshot read back."""
     t = _target(spark, "land_restaurants")
-    _, r = plan.land(t, src.read_orders(spark, folder), src.read_restaurants(spark, folder))
+    r = plan.land_restaurants(t, src.read_restaurants(spark, folder))
     return r.select(*schemas.RESTAURANT_COLUMNS, "dt")
 
 
@@ -304,7 +307,7 @@ def landing_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def landed_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first ``n`` landed restaurants by id, values untruncated."""
     t = _target(spark, "landed_preview")
-    _, r = plan.land(t, src.read_orders(spark, folder), src.read_restaurants(spark, folder))
+    r = plan.land_restaurants(t, src.read_restaurants(spark, folder))
     return r.select(*schemas.RESTAURANT_COLUMNS, "dt").orderBy("id").limit(n)
 
 
@@ -313,14 +316,14 @@ def landed_orders_for_days(
 ) -> DataFrame:
     """Landed orders of days ``first`` to ``last``; only those partitions are read."""
     t = _target(spark, "landed_orders_for_days")
-    o, _ = plan.land(t, src.read_orders(spark, folder), src.read_restaurants(spark, folder))
+    o = plan.land_orders(t, src.read_orders(spark, folder))
     return o.where(F.col("dt").between(first, last)).select(*schemas.ORDER_COLUMNS, "dt")
 
 
 def enrich_restaurants(spark: SparkSession, folder: str) -> DataFrame:
     """Land restaurants, bin them and append to the enriched table; this run's rows."""
     t = _target(spark, "enrich_restaurants")
-    _, r = plan.land(t, src.read_orders(spark, folder), src.read_restaurants(spark, folder))
+    r = plan.land_restaurants(t, src.read_restaurants(spark, folder))
     er = enrich.enrich_restaurants(r).select(*schemas.RESTAURANT_COLUMNS, "dt", "cooking_bin")
     t.warehouse.append(er, plan.ENRICHED_RESTAURANTS, ["dt"])
     return er
@@ -329,7 +332,7 @@ def enrich_restaurants(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Land orders, add discount_no_null and append to the enriched table; this run's rows."""
     t = _target(spark, "enrich_orders")
-    o, _ = plan.land(t, src.read_orders(spark, folder), src.read_restaurants(spark, folder))
+    o = plan.land_orders(t, src.read_orders(spark, folder))
     eo = enrich.enrich_orders(o).select(*schemas.ORDER_COLUMNS, "dt", "discount_no_null")
     t.warehouse.append(eo, plan.ENRICHED_ORDERS, ["dt"])
     return eo
@@ -395,3 +398,13 @@ def repeat_customer_report(spark: SparkSession, folder: str) -> DataFrame:
 def category_day_of_week_report(spark: SparkSession, folder: str) -> DataFrame:
     """Order rows and mean discount per restaurant category and weekday."""
     return reports.category_day_of_week_report(src.read_restaurants(spark, folder), landed_orders(spark, folder))
+
+
+def hourly_peak_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows per restaurant and hour of day, with each restaurant's busiest hour."""
+    return reports.hourly_peak_report(src.read_restaurants(spark, folder), src.read_orders(spark, folder))
+
+
+def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each starting week order again in later weeks."""
+    return reports.customer_retention_cohorts(src.read_orders(spark, folder))

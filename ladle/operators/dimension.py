@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ladle import schemas
+from ladle.functions import order_instant_micros
 from ladle.operators.sequences import with_previous
 
 VALUE_COLUMNS = schemas.RESTAURANT_COLUMNS[1:]
@@ -59,62 +60,11 @@ def restaurant_history(
     NULL) closes it and opens the next one.  Because an unchanged record keeps
     the current values, comparing each record with its predecessor suffices.
 
-    One partially combined aggregate finds the largest number of records of
-    any id.  When every id fits in ``slice_rows`` the events are ordered per id
-    directly; otherwise they are cut into slices (``_history_by_slices``), so a
-    restaurant with a very large share of the records is spread over many
-    tasks.  Both plans give the same versions.
-    """
-    largest = records.groupBy("id").count().agg(F.max("count")).first()[0] or 0
-    if largest < slice_rows:
-        return _history_by_id(dimension, records)
-    return _history_by_slices(dimension, records, slice_rows)
-
-
-def _events(dimension: DataFrame, records: DataFrame) -> DataFrame:
-    base = dimension.select(
-        *schemas.RESTAURANT_COLUMNS,
-        F.lit(None).cast(T.TimestampType()).alias("file_time"),
-        F.lit(None).cast("string").alias("file_name"),
-        F.lit(0).cast("bigint").alias("record_no"),
-        F.lit(0).alias("_src"),
-    )
-    recs = records.select(
-        *[F.col(f.name).cast(f.dataType) for f in schemas.RESTAURANT_SOURCE.fields],
-        "file_time",
-        "file_name",
-        "record_no",
-        F.lit(1).alias("_src"),
-    )
-    return base.unionByName(recs)
-
-
-def _history_by_id(dimension: DataFrame, records: DataFrame) -> DataFrame:
-    """The history with one ordered window per id."""
-    events = _events(dimension, records)
-    w = Window.partitionBy("id").orderBy("_src", "file_time", "file_name", "record_no")
-    values = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
-    prev = F.lag(values).over(w)
-    versions = events.withColumn("_opens", prev.isNull() | ~values.eqNullSafe(prev)).where("_opens")
-    versions = versions.withColumn("version", F.row_number().over(w).cast("int"))
-    versions = versions.withColumn("valid_to", F.lead("file_time").over(w))
-    return versions.select(
-        "id",
-        "version",
-        *VALUE_COLUMNS,
-        F.col("file_time").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-    )
-
-
-def _history_by_slices(dimension: DataFrame, records: DataFrame, slice_rows: int) -> DataFrame:
-    """The history with each id's events cut into slices of at most ``slice_rows``.
-
-    Predecessors, version numbers and end times are found inside each slice
-    (one delivered file and ``slice_rows`` consecutive record numbers) and
-    carried across slices through one summary row per slice, so no task holds
-    more than one slice of a restaurant with very many records.
+    Each id's events are cut into slices of one delivered file and
+    ``slice_rows`` consecutive record numbers.  Predecessors, version numbers
+    and end times are found inside each slice and carried across slices
+    through one summary row per slice, so no task holds more than one slice of
+    a restaurant with very many records.
     """
     values = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
     slice_order = ["_src", "file_time", "file_name", "_slice"]
@@ -154,6 +104,24 @@ def _history_by_slices(dimension: DataFrame, records: DataFrame, slice_rows: int
     return versions
 
 
+def _events(dimension: DataFrame, records: DataFrame) -> DataFrame:
+    base = dimension.select(
+        *schemas.RESTAURANT_COLUMNS,
+        F.lit(None).cast(T.TimestampType()).alias("file_time"),
+        F.lit(None).cast("string").alias("file_name"),
+        F.lit(0).cast("bigint").alias("record_no"),
+        F.lit(0).alias("_src"),
+    )
+    recs = records.select(
+        *[F.col(f.name).cast(f.dataType) for f in schemas.RESTAURANT_SOURCE.fields],
+        "file_time",
+        "file_name",
+        "record_no",
+        F.lit(1).alias("_src"),
+    )
+    return base.unionByName(recs)
+
+
 # Start of time for the first version of a restaurant known from the dimension.
 _BEGINNING = "0001-01-01 00:00:00"
 
@@ -182,9 +150,7 @@ def orders_with_restaurant_version(
 
     shared_dir(orders.sparkSession)
     limit = BROADCAST_LIMIT_BYTES if broadcast_limit_bytes is None else broadcast_limit_bytes
-    order_us = F.timestamp_diff(
-        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("order_created_timestamp")
-    )
+    order_us = order_instant_micros("order_created_timestamp")
     row = F.struct(*[F.col(c) for c in orders.columns])
     keyed = orders.select(F.timestamp_micros(order_us).alias("_t"), row.alias("_order"))
     timed = keyed.where(F.col("_t").isNotNull() & F.col("_order.restaurant_id").isNotNull())
@@ -204,12 +170,12 @@ def orders_with_restaurant_version(
     )
     # The partition number is written once with the rows (a reliable checkpoint
     # in the shared folder), so both uses below see the same partitioning.
-    ranged = stream.repartitionByRange("_id", "_t", "_kind").withColumn("_part", F.spark_partition_id())
+    ranged = stream.repartitionByRange("_id", "_t", "_kind", "_version").withColumn("_part", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)
-    in_part = Window.partitionBy("_id", "_part").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    in_part = Window.partitionBy("_id", "_part").orderBy("_t", "_kind", "_version").rowsBetween(Window.unboundedPreceding, 0)
     ranged = ranged.withColumn("_here", F.last("_version", ignorenulls=True).over(in_part))
     last_start = ranged.groupBy("_id", "_part").agg(
-        F.max_by(F.col("_version"), F.when(F.col("_kind") == 0, F.struct("_t", "_kind"))).alias("_last")
+        F.max_by(F.col("_version"), F.when(F.col("_kind") == 0, F.struct("_t", "_version"))).alias("_last")
     )
     before = Window.partitionBy("_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = last_start.select(

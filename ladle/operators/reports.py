@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ladle import schemas
-from ladle.functions import mean_from_sum
+from ladle.functions import mean_from_sum, order_instant_micros
 from ladle.functions.columns import COOKING_BIN_DEFAULT, COOKING_BINS, cooking_bin
 from ladle.functions.text import category_key
 from ladle.operators.join import BROADCAST_LIMIT_BYTES, broadcast_if_small
@@ -223,9 +223,7 @@ def late_order_report(valid_orders: DataFrame, lateness_seconds: int = 48 * 3600
     drops), ``ahead_records`` are later than the file, ``null_time_records``
     have no time; ``max_lag_seconds`` is the largest lag (NULL without times).
     """
-    order_us = F.timestamp_diff(
-        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("order_created_timestamp")
-    )
+    order_us = order_instant_micros("order_created_timestamp")
     lag = F.unix_micros(F.col("file_time")) - order_us
     return valid_orders.groupBy("file_name", "file_time").agg(
         F.count(F.lit(1)).alias("valid_records"),
@@ -333,3 +331,35 @@ def category_day_of_week_report(restaurants: DataFrame, orders: DataFrame) -> Da
         F.sum("order_rows").cast("bigint").alias("order_rows"),
         mean_from_sum(F.sum("discount_sum"), F.sum("discount_rows")).alias("avg_discount"),
     )
+
+
+def hourly_peak_report(restaurants: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order rows per restaurant and hour of day, with the restaurant's busiest hour.
+
+    The busiest hour is the earliest on a tie.  Orders without a time or of
+    unknown restaurants are left out.  Orders are counted before they meet the
+    restaurants, so at most 24 rows of a restaurant are joined.
+    """
+    hour = F.hour("order_created_timestamp").alias("order_hour")
+    timed = orders.where("order_created_timestamp is not null and restaurant_id is not null")
+    counts = timed.groupBy(F.col("restaurant_id").alias("id"), hour).agg(F.count("*").alias("order_rows"))
+    busiest = F.max(F.struct("order_rows", -F.col("order_hour"))).over(Window.partitionBy("id"))
+    known = counts.join(restaurants.select("id"), "id", "left_semi")
+    return known.select("id", "order_hour", "order_rows", (-busiest["col2"]).alias("busiest_hour"))
+
+
+def customer_retention_cohorts(orders: DataFrame) -> DataFrame:
+    """Customers who order again, by the week of their first order and the weeks since.
+
+    Weeks start on Monday.  Each customer's weeks are made distinct first, so
+    repeated orders and very active customers cost no more than others.
+    """
+    day = F.col("order_created_timestamp").cast("date")
+    monday = F.date_sub(day, F.weekday(day)).alias("week")
+    weeks = orders.where("user_id is not null and order_created_timestamp is not null").select("user_id", monday).distinct()
+    first = F.min("week").over(Window.partitionBy("user_id"))
+    active = weeks.withColumn("cohort_week", first).groupBy("cohort_week", "week").agg(F.count("*").alias("customers"))
+    size = F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("customers"))).over(Window.partitionBy("cohort_week"))
+    since = (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
+    sized = active.select("cohort_week", since, "customers", size.alias("cohort_size"))
+    return sized.withColumn("retention", F.col("customers") / F.col("cohort_size"))

@@ -1,17 +1,15 @@
-"""A restaurant dimension kept as a base table plus an append-only change log.
-
-Updating the dimension appends the valid delivered records to the change log,
-once per update token and all or nothing, so an update is never half applied
-and a repeated update adds nothing new.  The current dimension is the base
-merged with the latest logged record of each id (``restaurant_upsert``); a
-record delivered late still loses to one with a greater (file_time,
-file_name, record_no).  Invalid records go to a quarantine table.
+"""The restaurant dimension as a warehouse table that delivered records update.
+
+An update takes in the delivered files that it has not seen before: their valid
+records go to a change log, invalid ones to a quarantine table and the files to
+a list of deliveries, each once per update.  The dimension table is then
+replaced by the base merged with the latest logged record of each id, so a
+record delivered late still loses to one with a greater (file_time, file_name,
+record_no), and merging the same files again changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,20 +25,35 @@ class DimensionStore:
     def __init__(self, warehouse: Warehouse, base: DataFrame, name: str = "restaurant_detail"):
         self.wh = warehouse
         self.base = base
+        self.table = name
         self.changes = f"{name}_changes"
         self.quarantine = f"{name}_quarantine"
+        self.deliveries = f"{name}_deliveries"
 
     def apply(self, records: DataFrame, token: str | None = None) -> None:
-        """Log the valid records of whole delivered files; quarantine the rest."""
-        token = token or uuid.uuid4().hex
-        flagged = csv_records.flag_restaurant_records(records)
-        self.wh.append(csv_records.restaurant_rows(flagged), self.changes, (), token=f"{token}-c")
-        self.wh.append(csv_records.quarantine(flagged), self.quarantine, (), token=f"{token}-q")
-
-    def current(self) -> DataFrame:
-        """The dimension after every logged update."""
+        """Merge whole delivered files into the dimension table.
+
+        Without a token the update is named by its new files, so that one
+        which stopped part way is finished by applying the same files again.
+        """
+        if self.wh.exists(self.deliveries):
+            records = records.join(self.wh.read(self.deliveries), "file_name", "left_anti")
+        files = records.select("file_name").distinct()
+        mark = F.sum(F.xxhash64("file_name").cast("decimal(20,0)"))
+        new, total = files.agg(F.count("*"), mark).first()
+        if new:
+            token = token or f"files-{new}-{total}"
+            flagged = csv_records.flag_restaurant_records(records)
+            self.wh.append(csv_records.restaurant_rows(flagged), self.changes, (), token=f"{token}-c")
+            self.wh.append(csv_records.quarantine(flagged), self.quarantine, (), token=f"{token}-q")
+            self.wh.append(files, self.deliveries, (), token=f"{token}-d")
+        self.wh.overwrite(self._merged(), self.table)
+
+    def _merged(self) -> DataFrame:
         if not self.wh.exists(self.changes):
-            return self.base.select(
-                *[F.col(f.name).cast(f.dataType) for f in schemas.RESTAURANT_SOURCE.fields]
-            )
+            return self.base.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RESTAURANT_SOURCE.fields])
         return dimension.restaurant_upsert(self.base, self.wh.read(self.changes))
+
+    def current(self) -> DataFrame:
+        """The dimension table; before the first update, the base."""
+        return self.wh.read(self.table) if self.wh.exists(self.table) else self._merged()

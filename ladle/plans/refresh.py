@@ -23,6 +23,7 @@ from ladle.operators import enrich, landing, reports
 from ladle.sinks.csv_export import export_csv, read_export
 from ladle.session import shared_dir
 from ladle.sinks.warehouse import Warehouse
+from ladle.sources.jdbc import read_jdbc
 
 LANDED_ORDERS = "order_detail"
 LANDED_RESTAURANTS = "restaurant_detail"
@@ -51,25 +52,50 @@ class RefreshTarget:
         return f"{self.export_dir.rstrip('/')}/{report}"
 
 
+def land_orders(target: RefreshTarget, orders: DataFrame, hook: Callable[[str], None] = _noop) -> DataFrame:
+    """Overwrite the landed orders, partitioned by day, and read them back.
+
+    They are written after a range shuffle on ``dt``, so each task writes few
+    day folders and a hot day is split over several tasks.
+    """
+    landed = landing.spread_by_day(landing.land_orders(orders))
+    target.warehouse.overwrite(landed, LANDED_ORDERS, ["dt"], hook)
+    hook("landed:orders")
+    return target.warehouse.read(LANDED_ORDERS)
+
+
+def land_restaurants(target: RefreshTarget, restaurants: DataFrame, hook: Callable[[str], None] = _noop) -> DataFrame:
+    """Overwrite the landed restaurants, all in partition ``latest``, and read them back."""
+    target.warehouse.overwrite(landing.land_restaurants(restaurants), LANDED_RESTAURANTS, ["dt"], hook)
+    hook("landed:restaurants")
+    return target.warehouse.read(LANDED_RESTAURANTS)
+
+
 def land(
     target: RefreshTarget,
     orders: DataFrame,
     restaurants: DataFrame,
     hook: Callable[[str], None] = _noop,
 ) -> tuple[DataFrame, DataFrame]:
-    """Overwrite both landed tables and read them back through the catalog.
+    """Overwrite both landed tables and read them back through the catalog."""
+    return land_orders(target, orders, hook), land_restaurants(target, restaurants, hook)
 
-    Orders are partitioned by day; restaurants all go to partition ``latest``.
-    Facts are written by ``dt`` after a range shuffle on it, so each task
-    writes few day folders and a hot day is split over several tasks.
+
+def land_from_database(
+    target: RefreshTarget, url: str, properties: dict[str, str] | None = None, label: str = "warehouse", slices: int = 8
+) -> tuple[DataFrame, DataFrame]:
+    """Land both source tables of a relational database; read them back with a ``Source`` label.
+
+    Orders are read in ``slices`` by price range, so no task reads them all.
     """
-    wh = target.warehouse
-    landed_orders = landing.spread_by_day(landing.land_orders(orders))
-    wh.overwrite(landed_orders, LANDED_ORDERS, ["dt"], hook)
-    hook("landed:orders")
-    wh.overwrite(landing.land_restaurants(restaurants), LANDED_RESTAURANTS, ["dt"], hook)
-    hook("landed:restaurants")
-    return wh.read(LANDED_ORDERS), wh.read(LANDED_RESTAURANTS)
+    spark = target.warehouse.spark
+    orders = read_jdbc(
+        spark, url, "ORDER_DETAIL", properties,
+        num_partitions=slices, column="PRICE", lower_bound=0, upper_bound=1000, schema=schemas.ORDER_SOURCE,
+    )
+    restaurants = read_jdbc(spark, url, "RESTAURANT_DETAIL", properties, schema=schemas.RESTAURANT_SOURCE)
+    landed = land(target, orders, restaurants)
+    return landing.add_source_tag(landed[0], label), landing.add_source_tag(landed[1], label)
 
 
 def partition_counts(target: RefreshTarget) -> DataFrame:

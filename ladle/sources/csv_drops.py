@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # One record and its line break; a quoted field may hold line breaks.
-_RECORD = r'((?:"(?:[^"]|"")*"|[^"\r\n])*)(?:\r\n|\n|\r)'
+_RECORD = r'((?:"(?:[^"]|"")*+"|[^"\r\n]++)*+)(?:\r\n|\n|\r)'
 
 
 def records_from_text(files: DataFrame, folder: str) -> DataFrame:
     """Cut whole-file text rows (``value``, ``_metadata``) into numbered records."""
     base = folder.rstrip("/") + "/"
     # Every record, the last one included, ends with exactly one line break.
-    text = F.concat(F.regexp_replace(F.col("value"), r"(\r\n|\n|\r)$", ""), F.lit("\n"))
+    text = F.concat(F.regexp_replace(F.col("value"), r"(\r\n|\n|\r)\z", ""), F.lit("\n"))
     records = F.when(F.length("value") > 0, F.regexp_extract_all(text, F.lit(_RECORD), 1)).otherwise(
         F.array().cast("array<string>")
     )

@@ -10,6 +10,7 @@ id, and all writes are idempotent per batch id, so nothing is lost or doubled.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ladle import schemas
-from ladle.functions import mean_from_sum
+from ladle.functions import mean_from_sum, order_instant_micros
 from ladle.plans.dimension_store import DimensionStore
 from ladle.plans.drops import LANDED_DROPS, QUARANTINE, landed_rows
-from ladle.sinks.warehouse import Warehouse
+from ladle.sinks.warehouse import FileSystem, Warehouse
 from ladle.sources import csv_records
 
 DAILY_COUNTS = "stream_daily_order_counts"
@@ -48,6 +49,11 @@ def _run(stream: DataFrame, batch: Batch, checkpoint: str, output_mode: str = "a
     )
 
 
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the query of a checkpoint folder; it outlives restarts."""
+    return json.loads(FileSystem(spark, checkpoint).read_text(f"{checkpoint.rstrip('/')}/metadata"))["id"]
+
+
 def land_order_stream(
     records: DataFrame, warehouse: Warehouse, checkpoint: str, name: str = "order_landing"
 ) -> StreamingQuery:
@@ -55,8 +61,9 @@ def land_order_stream(
 
     def batch(df: DataFrame, batch_id: int) -> None:
         flagged = csv_records.flag_order_records(df)
-        warehouse.append(landed_rows(flagged), LANDED_DROPS, ["dt"], token=f"{name}-{batch_id}-l")
-        warehouse.append(csv_records.quarantine(flagged), QUARANTINE, (), token=f"{name}-{batch_id}-q")
+        token = f"{name}-{query_id(warehouse.spark, checkpoint)}-{batch_id}"
+        warehouse.append(landed_rows(flagged), LANDED_DROPS, ["dt"], token=f"{token}-l")
+        warehouse.append(csv_records.quarantine(flagged), QUARANTINE, (), token=f"{token}-q")
 
     return _run(records, batch, checkpoint)
 
@@ -73,9 +80,7 @@ def on_time(orders: DataFrame, lateness_seconds: int) -> DataFrame:
     Both instants are compared as microseconds since the epoch, so the result
     does not depend on the session time zone.  NULL times are dropped.
     """
-    order_us = F.timestamp_diff(
-        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("order_created_timestamp")
-    )
+    order_us = order_instant_micros("order_created_timestamp")
     file_us = F.unix_micros(F.col("file_time"))
     return orders.where(
         F.col("order_created_timestamp").isNotNull()
@@ -134,24 +139,18 @@ def category_means(restaurants: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def restaurant_change_stream(
-    records: DataFrame, warehouse: Warehouse, checkpoint: str, name: str = "restaurant_changes"
+    records: DataFrame, warehouse: Warehouse, checkpoint: str, base: DataFrame, name: str = "restaurant_changes"
 ) -> StreamingQuery:
-    """Append each micro-batch's latest valid record per id to a change log.
+    """Merge each micro-batch's delivered files into the restaurant dimension table.
 
     The in-file duplicate rule is applied per delivered file, which a
-    micro-batch always holds whole.  The dimension is the change log merged
-    over the base table (``current_dimension``); a file arriving late still
-    loses to records with a greater (file_time, file_name, record_no).
+    micro-batch always holds whole.  ``base`` is the dimension before the first
+    file; one arriving late still loses to records with a greater (file_time,
+    file_name, record_no).
     """
-
-    store = DimensionStore(warehouse, warehouse.spark.createDataFrame([], schemas.RESTAURANT_SOURCE))
+    store = DimensionStore(warehouse, base)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        store.apply(df, token=f"{name}-{batch_id}")
+        store.apply(df, token=f"{name}-{query_id(warehouse.spark, checkpoint)}-{batch_id}")
 
     return _run(records, batch, checkpoint)
-
-
-def current_dimension(base: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The dimension: base rows replaced by their latest logged record."""
-    return DimensionStore(warehouse, base).current()

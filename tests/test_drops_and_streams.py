@@ -137,7 +137,7 @@ def test_restaurant_stream_late_file_loses_to_newer_records(spark):
                                  "latitude decimal(38,18), longitude decimal(38,18)")
     for wave in (newer, older):
         wave.coalesce(1).write.mode("append").parquet(drop)
-        streams.restaurant_change_stream(streams.record_stream(spark, drop), wh, ckpt).awaitTermination()
-    got = {r.id: r.restaurant_name for r in streams.current_dimension(base, wh).collect()}
+        streams.restaurant_change_stream(streams.record_stream(spark, drop), wh, ckpt, base).awaitTermination()
+    got = {r.id: r.restaurant_name for r in wh.read("restaurant_detail").collect()}
     assert got == {"A": "newer", "B": "only", "Z": "kept"}
     assert [r.reason for r in wh.read("restaurant_detail_quarantine").collect()] == ["estimated_cooking_time"]
