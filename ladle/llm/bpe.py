@@ -16,7 +16,7 @@ from ladle.llm.words import map_batches, utf8
 #: How rank files of this kind cut a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded words that a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 _NONE = np.iinfo(np.int64).max
 
@@ -137,7 +137,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         packed = pa.array([b"".join(map(known.__getitem__, words)) for words in texts], pa.binary())
         return pa.RecordBatch.from_arrays([batch.column(0), packed], ["doc_id", "ids"])
 
-    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, ids binary")
+    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, ids binary", 2 << 20)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -50,7 +50,7 @@ def pieces(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBatch]:
     yield from pieces(batch.slice(half), most_bytes)
 
 
-def map_batches(df: DataFrame, function: BatchMap, schema: str, most_bytes: int = 8 << 20) -> DataFrame:
+def map_batches(df: DataFrame, function: BatchMap, schema: str, most_bytes: int = 4 << 20) -> DataFrame:
     """Apply a function to the Arrow batches of ``df``, a few megabytes at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
