@@ -230,7 +230,7 @@ def order_csv_copy(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, new_work_dir(spark, "order_csv_copy"), unique_name("source"))
     wh.recreate(src.ORDER_DETAIL, schemas.ORDER_SOURCE)
     good = flagged.join(outcome.where("loaded").select("file_name"), "file_name", "left_semi")
-    good.select(*schemas.ORDER_COLUMNS).write.insertInto(wh.name(src.ORDER_DETAIL))
+    wh.append(good.select(*schemas.ORDER_COLUMNS), src.ORDER_DETAIL)
     return outcome
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ladle import schemas
 from ladle.operators import dimension
+from ladle.session import shared_dir
 from ladle.sinks.warehouse import Warehouse
 from ladle.sources import csv_records
 
@@ -38,7 +39,8 @@ class DimensionStore:
         """
         if self.wh.exists(self.deliveries):
             records = records.join(self.wh.read(self.deliveries), "file_name", "left_anti")
-        files = records.select("file_name").distinct()
+        shared_dir(self.wh.spark)
+        files = records.select("file_name").distinct().checkpoint()
         mark = F.sum(F.xxhash64("file_name").cast("decimal(20,0)"))
         new, total = files.agg(F.count("*"), mark).first()
         if new:

@@ -1,24 +1,24 @@
-"""Warehouse tables: external Parquet tables in a catalog database.
-
-``overwrite`` replaces a table whole (stale partitions included) with Spark's
-own overwrite.  ``append`` is idempotent per write token: the rows are first
-written by a Spark job into a hidden staging folder inside the table, and only
-a staging folder whose job committed (``_SUCCESS``) is published, by renaming
-its files into the partition folders under names that carry the token.
-Readers never see rows of a job that was cut off while writing; a stop during
-the short publishing step leaves some of the files published, and the next
-call with the same token moves the rest.  Publishing the same token again
-moves nothing, so a restarted job finishes an interrupted append without loss
-and without a second copy.
+"""Warehouse tables in a catalog database, written whole or not at all.
+
+Every table is a view over the Parquet table that holds its current version.
+``overwrite`` has Spark write a new version and then switches the view, so readers
+see the old rows until all new ones are there.  ``append`` has Spark write into
+partitions of the run's own, which the catalog lists once the job has committed.
+A run is named by its token: one that stopped is written afresh under the same
+token, and one that is complete is not written again.
+
+The catalog says what a table holds.  A marker per table version and per complete
+run is kept beside the data, from which a session with an empty catalog lists the
+tables again; runs without a marker are left out.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import time
 import uuid
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -26,10 +26,14 @@ from pyspark.sql import types as T
 from ladle import schemas
 from ladle.sources.jdbc import write_mode
 
-STAGING = "_staging"
-# Hidden description of a table (schema, partition columns) kept in its
-# folder, so that a new session with an empty catalog registers it again.
-DESCRIPTION = "_table.json"
+#: The partition column that tells runs apart; tables don't show it.
+RUN = "write_run"
+#: Folders of markers: a table's versions, and the complete runs of a version.
+VERSIONS, RUNS = "_versions", "_runs"
+DROPPED = ".dropped"
+#: The folder name of a null partition value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+LISTED_AT_ONCE = 1_000_000
 Hook = Callable[[str], None]
 
 
@@ -53,12 +57,6 @@ class FileSystem:
     def exists(self, p: str) -> bool:
         return bool(self._fs.exists(self.path(p)))
 
-    def mkdirs(self, p: str) -> None:
-        self._fs.mkdirs(self.path(p))
-
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self._fs.rename(self.path(src), self.path(dst)))
-
     def touch(self, p: str) -> None:
         self._fs.create(self.path(p), True).close()
 
@@ -81,17 +79,10 @@ class FileSystem:
             return []
         return sorted(s.getPath().getName() for s in self._fs.listStatus(self.path(p)))
 
-    def files(self, p: str) -> list[str]:
-        """Paths of data files below ``p``, relative to it (hidden files skipped)."""
-        out = []
-        it = self._fs.listFiles(self.path(p), True)
-        base = self.path(p).toUri().getPath().rstrip("/") + "/"
-        while it.hasNext():
-            full = it.next().getPath().toUri().getPath()
-            rel = full[len(base):] if full.startswith(base) else full
-            if not any(part.startswith(("_", ".")) for part in rel.split("/")):
-                out.append(rel)
-        return sorted(out)
+    def children_by_age(self, p: str) -> list[str]:
+        """Names in a folder, those changed longest ago first."""
+        found = self._fs.listStatus(self.path(p)) if self.exists(p) else []
+        return [name for _, name in sorted((s.getModificationTime(), s.getPath().getName()) for s in found)]
 
 
 class Warehouse:
@@ -101,6 +92,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.versions = f"{database}_versions"
         self.fmt = fmt
         self.fs = FileSystem(spark, self.root)
 
@@ -112,74 +104,115 @@ class Warehouse:
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
-    def table_location(self, table: str) -> str:
-        return f"{self.location}/{table}"
+    def _rows(self, version: str) -> str:
+        return f"`{self.versions}`.`{version}`"
+
+    def _path(self, table: str, version: str) -> str:
+        return f"{self.location}/{table}/{version}"
 
     def ensure_database(self) -> None:
         """Create the database when it does not exist yet."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'"
-        )
-
-    def _in_catalog(self, table: str) -> bool:
-        return bool(self.spark.catalog.tableExists(f"`{self.database}`.`{table}`"))
-
-    def _describe(self, table: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
-        text = json.dumps({"schema": schema.jsonValue(), "partition_by": list(partition_by)})
-        self.fs.write_text(f"{self.table_location(table)}/{DESCRIPTION}", text)
-
-    def _recover(self, table: str) -> bool:
-        """Register a table known only from its folder; False when there is none."""
-        path = f"{self.table_location(table)}/{DESCRIPTION}"
-        if not self.fs.exists(path):
-            return False
-        desc = json.loads(self.fs.read_text(path))
-        self.register(table, T.StructType.fromJson(desc["schema"]), desc["partition_by"])
-        return True
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.versions}` LOCATION '{self.root}/{self.versions}.db'")
 
     def exists(self, table: str) -> bool:
-        """True when the table is in the catalog or its folder describes it."""
-        return self._in_catalog(table) or self._recover(table)
+        """True when the table is in the catalog or its folder holds a version of it."""
+        return bool(self.spark.catalog.tableExists(self.name(table))) or self._recover(table)
 
     def list_tables(self) -> list[str]:
         """Lower-case names of the database's tables (temporary views excluded)."""
         self.ensure_database()
         for name in self.fs.children(self.location):
-            if not name.startswith(("_", ".")) and not self._in_catalog(name):
-                self._recover(name)
-        return sorted(
-            t.name.lower()
-            for t in self.spark.catalog.listTables(self.database)
-            if not t.isTemporary
+            if not name.startswith(("_", ".")):
+                self.exists(name)
+        return sorted(t.name.lower() for t in self.spark.catalog.listTables(self.database) if not t.isTemporary)
+
+    def read(self, table: str) -> DataFrame:
+        self.exists(table)
+        return self.spark.read.table(self.name(table))
+
+    def recreate(self, table: str, schema: T.StructType) -> None:
+        """Replace a table by an empty one with a declared schema."""
+        self.overwrite(self.spark.createDataFrame([], schema), table)
+
+    def _version(self, table: str) -> str:
+        """The version that a table shows."""
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)} ('version')").first()["value"]
+
+    def _create(self, table: str, version: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
+        keys = ", ".join(f"`{c}`" for c in (RUN, *partition_by))
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._rows(version)} ({schemas.ddl(schema)}, {RUN} string) "
+            f"USING {self.fmt} PARTITIONED BY ({keys}) LOCATION '{self._path(table, version)}'"
         )
 
-    def register(
-        self, table: str, schema: T.StructType, partition_by: Sequence[str] = ()
-    ) -> None:
-        """Register an external table over its folder, e.g. in a new session."""
-        self.ensure_database()
-        parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    def _show(self, table: str, version: str) -> None:
+        """Let the table show a version, in one step of the catalog."""
+        columns = ", ".join(f"`{c}`" for c in self.spark.read.table(self._rows(version)).columns if c != RUN)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schemas.ddl(schema)}) "
-            f"USING {self.fmt}{parts} LOCATION '{self.table_location(table)}'"
+            f"CREATE OR REPLACE VIEW {self.name(table)} TBLPROPERTIES ('version' = '{version}') "
+            f"AS SELECT {columns} FROM {self._rows(version)}"
         )
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
-        self.spark.sql(f"REFRESH TABLE {self.name(table)}")
-        self._describe(table, schema, partition_by)
 
-    def recreate(self, table: str, schema: T.StructType) -> None:
-        """Replace a table by an empty one with a declared schema.
+    def _publish(self, table: str, version: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
+        """Note the version beside the data, then show it."""
+        text = json.dumps({"schema": schema.jsonValue(), "partition_by": list(partition_by)})
+        self.fs.write_text(f"{self.location}/{table}/{VERSIONS}/{version}", text)
+        self._show(table, version)
 
-        Written as an overwrite with no rows, so it also works when an earlier
-        session left the table's folder behind.
-        """
-        self.overwrite(self.spark.createDataFrame([], schema), table)
+    def _recover(self, table: str) -> bool:
+        """List a table known only from its folder in the catalog; False when there is none."""
+        noted = self.fs.children(f"{self.location}/{table}/{VERSIONS}")
+        if not noted:
+            return False
+        version = noted[-1]
+        about = json.loads(self.fs.read_text(f"{self.location}/{table}/{VERSIONS}/{version}"))
+        self.ensure_database()
+        self._create(table, version, T.StructType.fromJson(about["schema"]), about["partition_by"])
+        self.spark.sql(f"ALTER TABLE {self._rows(version)} RECOVER PARTITIONS")
+        complete = set(self.runs(table, version))
+        found = self.spark.sql(f"SHOW PARTITIONS {self._rows(version)}").collect()
+        for run in {r.partition.split("/")[0].partition("=")[2] for r in found} - complete:
+            self._drop_run(version, run)
+        self._show(table, version)
+        return True
 
-    def read(self, table: str) -> DataFrame:
-        if not self._in_catalog(table):
-            self._recover(table)
-        return self.spark.read.table(self.name(table))
+    # -- runs ------------------------------------------------------------
+    def runs(self, table: str, version: str | None = None) -> list[str]:
+        """The complete runs that wrote a table's rows, oldest first."""
+        noted = self.fs.children_by_age(f"{self._path(table, version or self._version(table))}/{RUNS}")
+        return [run for run in noted if not run.endswith(DROPPED) and run + DROPPED not in noted]
+
+    def _drop_run(self, version: str, run: str) -> None:
+        """Take all partitions of a run off the catalog's list in one step."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._rows(version)} PARTITION ({RUN} = '{run}')").collect()
+        if listed:
+            parts = ", ".join(f"PARTITION ({_partition_spec(r.partition)})" for r in listed)
+            self.spark.sql(f"ALTER TABLE {self._rows(version)} DROP IF EXISTS {parts}")
+
+    def keep_latest_runs(self, table: str, keep: int) -> None:
+        """Take the rows of all but the latest ``keep`` runs out of a table.
+
+        Only the catalog changes: queries that still read the older files finish.
+        """
+        if keep < 1:
+            raise ValueError("keep must be at least 1")
+        version = self._version(table)
+        for run in self.runs(table, version)[:-keep]:
+            self._drop_run(version, run)
+            self.fs.touch(f"{self._path(table, version)}/{RUNS}/{run}{DROPPED}")
+
+    def _write_run(self, df: DataFrame, table: str, version: str, run: str) -> None:
+        """Have Spark write a run's partitions, in place of what a stopped attempt left, and list them."""
+        target = self.spark.catalog.listColumns(self._rows(version))
+        keys = [c.name for c in target if c.isPartition and c.name != RUN]
+        columns = [c.name for c in target if not c.isPartition] + keys
+        into = ", ".join([f"{RUN} = '{run}'", *(f"`{c}`" for c in keys)])
+        session = df.sparkSession
+        # All partitions of the run are listed in one step.
+        session.conf.set("spark.sql.addPartitionInBatch.size", LISTED_AT_ONCE)
+        session.sql(f"INSERT OVERWRITE {self._rows(version)} PARTITION ({into}) SELECT * FROM {{rows}}", rows=df.select(*(f"`{c}`" for c in columns)))
+        self.fs.touch(f"{self._path(table, version)}/{RUNS}/{run}")
 
     # -- writes ----------------------------------------------------------
     def write(
@@ -200,16 +233,17 @@ class Warehouse:
     def overwrite(
         self, df: DataFrame, table: str, partition_by: Sequence[str] = (), hook: Hook = _noop
     ) -> None:
-        """Replace the whole table; partitions absent from ``df`` disappear."""
+        """Replace the whole table at once; partitions absent from ``df`` disappear.
+
+        The files of the version before stay for queries that still read them.
+        """
         self.ensure_database()
         hook(f"overwrite:{table}")
-        writer = df.write.mode("overwrite").format(self.fmt)
-        writer = writer.option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.option("path", self.table_location(table)).saveAsTable(self.name(table))
-        self.spark.sql(f"REFRESH TABLE {self.name(table)}")
-        self._describe(table, df.schema, partition_by)
+        version = _new_version()
+        self._create(table, version, df.schema, partition_by)
+        self._write_run(df, table, version, "first")
+        hook(f"written:{table}")
+        self._publish(table, version, df.schema, partition_by)
 
     def append(
         self,
@@ -219,33 +253,29 @@ class Warehouse:
         token: str | None = None,
         hook: Hook = _noop,
     ) -> None:
-        """Add ``df``'s rows once per ``token``, all or nothing."""
+        """Add ``df``'s rows once per ``token``, all or nothing.
+
+        ``partition_by`` shapes a new table.  ``df`` must not read the table itself; checkpoint it first.
+        """
         self.ensure_database()
-        token = token or uuid.uuid4().hex
-        loc = self.table_location(table)
-        staged = self._committed_attempt(loc, token)
-        if staged is None:
-            attempt = f"{loc}/{STAGING}/{token}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-            hook(f"stage:{table}")
-            writer = df.write.mode("errorifexists").format(self.fmt)
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.save(attempt)
-            staged = attempt
-        hook(f"staged:{table}")
-        for i, rel in enumerate(self.fs.files(staged)):
-            folder, base = os.path.split(rel)
-            target_dir = f"{loc}/{folder}" if folder else loc
-            target = f"{target_dir}/{token}-{base}"
-            if not self.fs.exists(target):
-                self.fs.mkdirs(target_dir)
-                self.fs.rename(f"{staged}/{rel}", target)
-            hook(f"published:{table}:{i}")
-        self.register(table, df.schema, partition_by)
-
-    def _committed_attempt(self, loc: str, token: str) -> str | None:
-        base = f"{loc}/{STAGING}/{token}"
-        for attempt in self.fs.children(base):
-            if self.fs.exists(f"{base}/{attempt}/_SUCCESS"):
-                return f"{base}/{attempt}"
-        return None
+        hook(f"append:{table}")
+        if not self.exists(table):
+            version = _new_version()
+            self._create(table, version, df.schema, partition_by)
+            self._publish(table, version, df.schema, partition_by)
+        version, run = self._version(table), token or uuid.uuid4().hex
+        if not self.fs.exists(f"{self._path(table, version)}/{RUNS}/{run}"):
+            self._write_run(df, table, version, run)
+        hook(f"written:{table}")
+
+
+def _partition_spec(listed: str) -> str:
+    """A partition as the catalog lists it, ``a=1/b=2``, in the form that statements take."""
+    pairs = (part.partition("=")[::2] for part in listed.split("/"))
+    values = ((name, unquote(value).replace("\\", "\\\\").replace("'", "\\'")) for name, value in pairs)
+    return ", ".join(f"`{name}` = " + ("null" if value == NULL_FOLDER else f"'{value}'") for name, value in values)
+
+
+def _new_version() -> str:
+    """A name that sorts after those of earlier versions."""
+    return f"v{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"

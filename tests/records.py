@@ -27,3 +27,10 @@ def files(spark: SparkSession, deliveries: dict[str, tuple[dt.datetime, list[str
         for i, line in enumerate(lines, start=2):
             rows.append((name, when, i, line))
     return spark.createDataFrame(rows, schemas.CSV_RECORDS)
+
+
+def forget_tables(spark, wh):
+    """Empty a warehouse's catalog, as a new process with an in-memory catalog starts with; the files stay."""
+    for database, kind in ((wh.database, "VIEW"), (wh.versions, "TABLE")):
+        for table in spark.catalog.listTables(database):
+            spark.sql(f"DROP {kind} {database}.{table.name}")

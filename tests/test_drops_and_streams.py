@@ -40,7 +40,7 @@ def _wh(spark):
 
 @pytest.mark.parametrize(
     "point",
-    ["select", "selected", "staged:order_detail_landed", "appended:landed", "appended:quarantine", "appended:processed"],
+    ["select", "selected", "append:order_detail_landed", "written:order_detail_landed", "appended:landed", "appended:quarantine", "appended:processed"],
 )
 def test_stopped_drop_run_resumes_exactly_once(spark, point):
     wh = _wh(spark)
@@ -117,9 +117,7 @@ def test_drop_loader_in_a_new_session_skips_processed_files(spark):
     wh = _wh(spark)
     recs = _deliveries(spark, 2)
     OrderDropLoader(wh).run(recs)
-    # An empty catalog, as a new process with an in-memory catalog starts with.
-    for t in ["order_detail_landed", "order_detail_quarantine", "order_files_processed"]:
-        spark.sql(f"DROP TABLE IF EXISTS {wh.name(t)}")
+    R.forget_tables(spark, wh)
     loader = OrderDropLoader(Warehouse(spark, wh.root, wh.database))
     loader.run(recs.unionByName(_deliveries(spark, 1, start=2)))
     assert loader.landed().count() == 9
