@@ -352,6 +352,16 @@ def full_refresh(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
     return plan.full_refresh(t, src.read_orders(spark, folder), src.read_restaurants(spark, folder), runs)
 
 
+def enriched_history_retention(spark: SparkSession, folder: str, runs: int = 3, keep: int = 1) -> DataFrame:
+    """Enriched orders after ``runs`` refreshes, trimmed to what the latest ``keep`` of them wrote."""
+    t = _target(spark, "enriched_history_retention")
+    orders, restaurants = src.read_orders(spark, folder), src.read_restaurants(spark, folder)
+    for _ in range(runs):
+        plan.refresh(t, orders, restaurants)
+    plan.keep_latest_copies(t, keep)
+    return t.warehouse.read(plan.ENRICHED_ORDERS).select(*schemas.ORDER_COLUMNS, "dt", "discount_no_null")
+
+
 def warehouse_table_list(spark: SparkSession, folder: str) -> DataFrame:
     """Tables of a new warehouse database after one full refresh."""
     t = _target(spark, "warehouse_table_list")

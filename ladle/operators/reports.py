@@ -142,19 +142,21 @@ def orphan_orders(
     ``null_restaurant_id``; ``variant_of_known_id`` when trimming and
     upper-casing both sides finds a restaurant; else ``unknown_restaurant_id``.
     The restaurant ids are broadcast when proven small, so the orders are
-    filtered where they are read, without a shuffle.
+    filtered where they are read.  What is left is counted per day and id before
+    it meets the folded ids, so many orders without an id cost no more than one.
     """
     ids = broadcast_if_small(restaurants.select(F.col("id").alias("_id")), broadcast_limit_bytes)
     missing = orders.join(ids, orders["restaurant_id"] == ids["_id"], "left_anti")
     folded = restaurants.select(F.upper(_strip(F.col("id"))).alias("_fold")).distinct()
-    m = missing.withColumn("_key", F.upper(_strip(F.col("restaurant_id"))))
+    counts = missing.groupBy("dt", "restaurant_id").agg(F.count(F.lit(1)).alias("_rows"))
+    m = counts.withColumn("_key", F.upper(_strip(F.col("restaurant_id"))))
     m = m.join(folded, m["_key"] == folded["_fold"], "left")
     reason = (
         F.when(F.col("restaurant_id").isNull(), F.lit("null_restaurant_id"))
         .when(F.col("_fold").isNotNull(), F.lit("variant_of_known_id"))
         .otherwise(F.lit("unknown_restaurant_id"))
     )
-    return m.groupBy("dt", reason.alias("reason")).agg(F.count(F.lit(1)).alias("order_rows"))
+    return m.groupBy("dt", reason.alias("reason")).agg(F.sum("_rows").alias("order_rows"))
 
 
 def restaurants_without_orders(

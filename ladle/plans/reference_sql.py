@@ -33,6 +33,9 @@ ENRICH_ORDERS = LAND_ORDERS.replace(
     "SELECT *, coalesce(discount, 0) AS discount_no_null FROM landed_orders",
 )
 
+# Of several identical runs the latest stays.
+ENRICHED_HISTORY_RETENTION = ENRICH_ORDERS
+
 TRANSFORM_REFRESH = AVG_DISCOUNT_BY_CATEGORY
 
 REPORT_CSV_EXPORT = AVG_DISCOUNT_BY_CATEGORY

@@ -179,6 +179,12 @@ def full_refresh(
     return warehouse_audit(target)
 
 
+def keep_latest_copies(target: RefreshTarget, keep: int = 1) -> None:
+    """Trim both enriched tables to what their latest ``keep`` runs wrote."""
+    for table in (ENRICHED_ORDERS, ENRICHED_RESTAURANTS):
+        target.warehouse.keep_latest_runs(table, keep)
+
+
 def new_target(spark: SparkSession, root: str, database: str) -> RefreshTarget:
     """A refresh target with its tables and exports below ``root``."""
     return RefreshTarget(Warehouse(spark, f"{root}/warehouse", database), f"{root}/exports")
