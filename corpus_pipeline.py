@@ -15,7 +15,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the runs of lines that stand in an earlier place too."""
+    """Documents without the lines that stand in an earlier place too."""
     return line_dedup.drop_repeated_lines(docs)
 
 

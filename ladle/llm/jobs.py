@@ -67,7 +67,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, with runs of lines that an earlier place holds too removed from their texts."""
+    """All documents, with lines that an earlier place holds too removed from their texts."""
     return line_dedup.drop_repeated_lines(read_documents(spark, folder))
 
 

@@ -1,4 +1,4 @@
-"""Repeated runs of lines, found through window minima of line hashes and removed but for the first."""
+"""Repeated lines and runs of lines, found through window minima of line hashes and removed but for the first."""
 
 from __future__ import annotations
 
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ladle.llm.words import combine, map_batches, utf8, word_hashes, written
 
-#: Neighbouring lines that must repeat together.
-MIN_LINES = 2
+#: Neighbouring lines that must repeat together.  With one, a line counts whatever stands around it.
+MIN_LINES = 1
 
 
 def filled_lines(text: bytes) -> tuple[list[bytes], list[int]]:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 
 from ladle.llm import components, line_dedup, simhash, span_dedup
+from tests.llm.conftest import SCHEMA, rows_of, sentence
 
 
-def test_lines(docs, odd_texts):
+@pytest.mark.parametrize("size", [1, 2])
+def test_lines(docs, odd_texts, size):
     seen, expected = set(), Counter()
     order = sorted(set(odd_texts), key=lambda row: (row[0] is not None, row[0] or 0))
     left = {}
@@ -18,19 +22,27 @@ def test_lines(docs, odd_texts):
         raw = (row[1] or "").split("\n")
         filled = [i for i, line in enumerate(raw) if line.encode().split()]
         gone = set()
-        for pair in zip(filled, filled[1:], strict=False):
-            run = tuple(raw[i].strip(" \t\n\r\v\f") for i in pair)
-            gone.update(pair if run in seen else ())
+        for places in zip(*(filled[i:] for i in range(size)), strict=False):
+            run = tuple(raw[i].strip(" \t\n\r\v\f") for i in places)
+            gone.update(places if run in seen else ())
             seen.add(run)
         left[row] = None if row[1] is None else "\n".join(line for i, line in enumerate(raw) if i not in gone)
     for row in odd_texts:
         if row[0] != 2:  # two texts share this doc_id, and either may come first
             expected[row[0], left[row]] += 1
-    got = line_dedup.drop_repeated_lines(docs)
+    got = line_dedup.drop_repeated_lines(docs, size)
     assert got.columns == docs.columns
     assert Counter((r.doc_id, r.text) for r in got.collect() if r.doc_id != 2) == expected
 
 
+def test_long_line_between_different_neighbours(spark):
+    rng = random.Random(4)
+    line, around = sentence(rng, 60), [sentence(rng, 8) for _ in range(4)]
+    texts = [f"{around[0]}\n{line}\n{around[1]}", f"{around[2]}\n{line}\n{around[3]}", line]
+    left = line_dedup.drop_repeated_lines(spark.createDataFrame(rows_of(enumerate(texts)), SCHEMA))
+    assert {r.doc_id: r.text for r in left.collect()} == {0: texts[0], 1: f"{around[2]}\n{around[3]}", 2: ""}
+
+
 def test_spans(docs, odd_texts):
     split = [(doc_id, (text or "").encode().split()) for doc_id, text in odd_texts]
     first = defaultdict(lambda: float("inf"))
