@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,9 +24,12 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
-#: Encoded bytes that may hold a key: base64, also over lines of 64 or more characters, or hex digits.
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/])(?:[A-Za-z0-9+/]{64,}\r?\n)*+[A-Za-z0-9+/]{40,}={0,2}")
-_HEX_DIGITS = re.compile(r"(?:[0-9A-Fa-f]{2})+")
+#: Encoded bytes that may hold keys: base64 or hex digits, which go on in the next line after 64 or more.
+_ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}+(?:(?<=[A-Za-z0-9+/]{64})\r?\n[A-Za-z0-9+/]++)*+={0,2}")
+_ENCODED_LINE = re.compile(r"[A-Za-z0-9+/]+")
+_HEX_DIGITS = re.compile(r"(?:[0-9A-Fa-f]{2})*")
+#: The fewest encoded characters of a key.
+_LEAST_ENCODED = 40
 
 _SEQUENCE, _INTEGER, _OCTETS = 0x30, 0x02, 0x04
 _OPENSSH = b"openssh-key-v1\0"
@@ -58,35 +62,82 @@ def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
     return (data[at], start, start + length) if start + length <= len(data) else None
 
 
-def is_private_key(data: bytes) -> bool:
-    """Whether bytes are a private key: nested lengths that fit exactly, around a version and a key."""
+def private_key_size(data: bytes) -> int:
+    """How many of the first bytes are a private key: nested lengths that fit, around a version and a key."""
     if data.startswith(_OPENSSH):
-        size = int.from_bytes(data[len(_OPENSSH) : len(_OPENSSH) + 4])
-        return 0 < size <= len(data) - len(_OPENSSH) - 4
+        return _openssh_size(data)
     outer = _element(data, 0)
-    if outer is None or outer[0] != _SEQUENCE or outer[2] != len(data):
-        return False
+    if outer is None or outer[0] != _SEQUENCE:
+        return 0
     tags, at = [], outer[1]
     while at < outer[2]:
         inner = _element(data, at)
-        if inner is None:
-            return False
+        if inner is None or inner[2] > outer[2]:
+            return 0
         if not tags and (inner[0] != _INTEGER or inner[2] - inner[1] != 1 or data[inner[1]] > 1):
-            return False
+            return 0
         tags.append(inner[0])
         at = inner[2]
     numbers_only = len(tags) >= 6 and set(tags) <= {_INTEGER, _SEQUENCE}
-    return numbers_only or tags[1:3] == [_SEQUENCE, _OCTETS] or tags[1:2] == [_OCTETS]
+    return outer[2] if numbers_only or tags[1:3] == [_SEQUENCE, _OCTETS] or tags[1:2] == [_OCTETS] else 0
 
 
-def _decoded(candidate: str) -> bytes | None:
-    if _HEX_DIGITS.fullmatch(candidate):
-        return bytes.fromhex(candidate)
-    packed = "".join(candidate.split()).rstrip("=")
-    try:
-        return base64.b64decode(packed + "=" * (-len(packed) % 4))
-    except binascii.Error:
-        return None
+def _openssh_size(data: bytes) -> int:
+    """The size of a key in OpenSSH's format: three strings, a number of public keys, those, and the private part.
+
+    All of ``data`` if its end is missing; 0 if not even the first string fits.
+    """
+    at, left = len(_OPENSSH), 3
+    counted = False
+    while left:
+        size = int.from_bytes(data[at : at + 4])
+        if at == len(_OPENSSH) and not 0 < size <= len(data) - at - 4:
+            return 0
+        at, left = at + 4 + size, left - 1
+        if not left and not counted:
+            left, counted = int.from_bytes(data[at : at + 4]) + 1, True
+            at += 4
+        if at >= len(data):
+            return len(data)
+    return at
+
+
+def _from_hex(packed: str) -> bytes:
+    return bytes.fromhex(_HEX_DIGITS.match(packed)[0])
+
+
+def _from_base64(packed: str) -> bytes:
+    whole = packed[: len(packed) - (len(packed) % 4 == 1)]
+    return base64.b64decode(whole + "=" * (-len(whole) % 4))
+
+
+def _may_open_key(head: bytes) -> bool:
+    """Whether a key can begin with these 12 bytes: a sequence that begins with a number, or OpenSSH's mark."""
+    if len(head) < 12 or head[0] != _SEQUENCE:
+        return head[:12] == _OPENSSH[:12]
+    return head[2 + (head[1] & 0x7F if head[1] & 0x80 else 0) :][:1] == bytes([_INTEGER])
+
+
+def find_private_keys(encoded: str) -> list[tuple[int, int]]:
+    """(start, end) of the private keys in lines of base64 or hex digits.
+
+    A key begins a line.  Its own lengths tell where it ends, so text that follows it does no harm.
+    """
+    lines = [(m.start(), m[0]) for m in _ENCODED_LINE.finditer(encoded)]
+    offsets = list(accumulate((len(line) for _, line in lines), initial=0))
+    packed = "".join(line for _, line in lines)
+    found, done = [], 0
+    for (start, _), offset in zip(lines, offsets, strict=False):
+        for decode, bits in ((_from_hex, 4), (_from_base64, 6)):
+            if offset < done or not _may_open_key(decode(packed[offset : offset + 24])[:12]):
+                continue
+            used = -(-8 * private_key_size(decode(packed[offset:])) // bits)
+            if used >= _LEAST_ENCODED:
+                done = offset + used
+                last = bisect_left(offsets, done) - 1
+                end = lines[last][0] + done - offsets[last]
+                found.append((start, end if encoded[end:].strip("=") else len(encoded)))
+    return found
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -101,9 +152,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     found += [("signed_token", *m.span()) for m in _SIGNED_TOKEN.finditer(text) if is_signed_token(m[1], m[2])]
     for m in _ENCODED.finditer(text):
-        data = _decoded(m[0])
-        if data is not None and is_private_key(data):
-            found.append(("private_key", *m.span()))
+        found += [("private_key", m.start() + start, m.start() + end) for start, end in find_private_keys(m[0])]
     order = {kind: i for i, kind in enumerate(PATTERN_KINDS + CONFIRMED_KINDS)}
     return sorted(found, key=lambda span: (span[1], order[span[0]], span[2]))
 

@@ -58,6 +58,27 @@ def test_secrets():
     assert [(kind, text[a:b]) for kind, a, b in found] == expected
 
 
+def test_private_keys_over_lines():
+    # The keys below are made up for the test.
+    number = lambda size: b"\x02\x82" + size.to_bytes(2) + b"\x11" * size
+    for size in range(200, 260):
+        body = b"\x02\x01\x00" + b"".join(map(number, (size, 3, size, 90, 90, 90)))
+        data = b"\x30\x82" + len(body).to_bytes(2) + body
+        packed = base64.b64encode(data).decode()
+        for end in ("\n", "\r\n"):
+            key = end.join(packed[i : i + 64] for i in range(0, len(packed), 64))
+            text = f"-----BEGIN RSA PRIVATE KEY-----{end}{key}{end}-----END RSA PRIVATE KEY-----{end}"
+            assert [text[a:b] for _, a, b in secret_scan.find_secrets(text)] == [key]
+        for key in (packed.rstrip("="), data.hex()):
+            text = f"{'Q' * 70}\n{key}\nword and {key}\n{key}\n"
+            found = [text[a:b] for kind, a, b in secret_scan.find_secrets(text) if kind == "private_key"]
+            assert found == [key] * 3
+    strings = b"".join(len(part).to_bytes(4) + part for part in (b"none", b"none", b""))
+    data = b"openssh-key-v1\0" + strings + (1).to_bytes(4) + (51).to_bytes(4) + b"p" * 51 + (136).to_bytes(4) + b"k" * 136
+    packed = base64.b64encode(data).decode().rstrip("=")
+    assert [(a, b) for _, a, b in secret_scan.find_secrets(f"{packed}\nword")] == [(0, len(packed))]
+
+
 def test_quality(docs, odd_texts):
     judged = quality.ledger(docs)
     for row in judged.collect():
