@@ -121,10 +121,25 @@ def test_likelihood(docs, no_docs, odd_texts, monkeypatch):
     assert context_tree.score(no_docs, no_docs).collect() == []
 
 
-def test_chances_of_next_bytes_sum_to_one():
-    counts = np.random.default_rng(0).poisson(0.3, context_tree.CELLS)
-    chances = 10.0 ** context_tree.weigh(counts).reshape(-1, 256)
-    assert np.allclose(chances.sum(1), 1, atol=1e-4)
+def test_chances_of_next_bytes_sum_to_one(spark):
+    rng = np.random.default_rng(0)
+    contexts = [0, 1, 0x61_62_63_64_65, 0x7A_62_63_64_65, 0xFF_FF_FF_FF_FF]
+    rows = [(context << 8 | byte, int(n)) for context in contexts for byte, n in enumerate(rng.poisson(0.3, 256) * (context != 1))]
+    sums = Counter()
+    for r in context_tree.weigh(spark.createDataFrame(rows, "key long, n long")).collect():
+        sums[r.key >> 8] += 10**r.chance
+    assert set(sums) == set(contexts) and np.allclose(list(sums.values()), 1)
+
+
+def test_long_contexts_of_any_script_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(context_tree, "FREQUENT_CELLS", 5)
+    rng = random.Random(6)
+    after = {"ж": "ш", "щ": "ю", "д": "я"}
+    text = lambda pairs: "".join(f"{a}ъ{pairs[a]}" for a in rng.choices(list(pairs), k=300))
+    texts = [text(after) for _ in range(20)] + [text(after), text(dict(zip(after, "юяш", strict=True)))]
+    docs = spark.createDataFrame(rows_of(enumerate(texts)), SCHEMA)
+    found = {r.doc_id: r.score for r in context_tree.score(docs, docs.where("doc_id < 20")).collect()}
+    assert found[20] > 1.1 * 300 * math.log10(1 / 3) > found[21] / 3
 
 
 def test_leaks(spark, no_docs):
