@@ -17,6 +17,7 @@ from ladle.llm import (
     decontaminate,
     language,
     line_dedup,
+    packing,
     quality,
     secret_scan,
     simhash,
@@ -27,11 +28,12 @@ from ladle.llm.words import fold, read_documents
 from ladle.session import new_work_dir
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+PACKING_VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 
-def vocabulary(folder: str | None = None) -> bpe.Vocabulary:
-    """The multilingual byte-level vocabulary in a folder, TOKENIZER_DIR unless given."""
-    return bpe.Vocabulary.read(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+def vocabulary(folder: str | None = None, file: str = VOCABULARY_FILE) -> bpe.Vocabulary:
+    """A byte-level vocabulary in a folder, TOKENIZER_DIR unless given; the multilingual one by default."""
+    return bpe.Vocabulary.read(os.path.join(folder or os.environ["TOKENIZER_DIR"], file))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,6 +91,12 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens in sequences of 2048: its pieces, their checksums, and the place of each."""
+    pieces = packing.token_pieces(read_documents(spark, folder), vocabulary(file=PACKING_VOCABULARY_FILE))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document by two models that learn from six sevenths of them."""
     docs = read_documents(spark, folder)
