@@ -19,6 +19,7 @@ from ladle.llm import (
     line_dedup,
     packing,
     quality,
+    search,
     secret_scan,
     simhash,
     span_dedup,
@@ -97,6 +98,11 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(search.build_index(read_documents(spark, folder)), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document by two models that learn from six sevenths of them."""
     docs = read_documents(spark, folder)
