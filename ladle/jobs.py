@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladle import schemas
-from ladle.operators import approx, dimension, duplicates, enrich, files, landing, reports
+from ladle.operators import approx, dimension, duplicates, enrich, files, landing, reports, suggestions
 from ladle.operators.join import restaurant_order_join as join_restaurants_orders
 from ladle.plans import refresh as plan
+from ladle.plans.corrections import IncrementalRefresh, OrderCorrections
 from ladle.plans.dimension_store import DimensionStore
 from ladle.plans.drops import OrderDropLoader
 from ladle.session import new_work_dir, shared_dir, unique_name
@@ -362,6 +363,23 @@ def enriched_history_retention(spark: SparkSession, folder: str, runs: int = 3,
     return t.warehouse.read(plan.ENRICHED_ORDERS).select(*schemas.ORDER_COLUMNS, "dt", "discount_no_null")
 
 
+def order_correction_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed orders after all delivered order files have corrected them."""
+    t = _target(spark, "order_correction_merge")
+    plan.land_orders(t, src.read_orders(spark, folder))
+    merge = OrderCorrections(t.warehouse)
+    merge.run(src.read_order_records(spark, folder))
+    return merge.landed()
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported discount report after delivered files have updated the landed tables."""
+    t = _target(spark, "incremental_refresh")
+    plan.land(t, src.read_orders(spark, folder), src.read_restaurants(spark, folder))
+    IncrementalRefresh(t).run(src.read_order_records(spark, folder), src.read_restaurant_records(spark, folder))
+    return read_export(spark, t.export_path(plan.DISCOUNT_REPORT), plan.DISCOUNT_REPORT_SCHEMA)
+
+
 def warehouse_table_list(spark: SparkSession, folder: str) -> DataFrame:
     """Tables of a new warehouse database after one full refresh."""
     t = _target(spark, "warehouse_table_list")
@@ -418,3 +436,13 @@ def hourly_peak_report(spark: SparkSession, folder: str) -> DataFrame:
 def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers of each starting week order again in later weeks."""
     return reports.customer_retention_cohorts(src.read_orders(spark, folder))
+
+
+def customers_also_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    """For each restaurant, the five others that most of its customers also order from."""
+    return suggestions.customers_also_ordered(src.read_restaurants(spark, folder), src.read_orders(spark, folder))
+
+
+def nearby_alternatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For each restaurant, the three nearest others of the same category."""
+    return suggestions.nearby_alternatives(src.read_restaurants(spark, folder))

@@ -168,3 +168,30 @@ SELECT r.category, CAST(isodow(o.order_created_timestamp) AS INTEGER) AS day_of_
 FROM restaurant_detail r JOIN landed_orders o ON o.restaurant_id = r.id
 GROUP BY 1, 2
 """
+
+CUSTOMERS_ALSO_ORDERED = """
+WITH visits AS (
+  SELECT DISTINCT user_id, restaurant_id AS id FROM order_detail
+  WHERE user_id IS NOT NULL AND restaurant_id IN (SELECT id FROM restaurant_detail)),
+shared AS (
+  SELECT a.id, b.id AS other_id, count(*) AS shared_customers
+  FROM visits a JOIN visits b ON a.user_id = b.user_id AND a.id <> b.id GROUP BY 1, 2)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY shared_customers DESC, other_id) AS INTEGER) AS rank,
+       other_id, shared_customers
+FROM shared QUALIFY rank <= 5
+"""
+
+NEARBY_ALTERNATIVES = """
+WITH places AS (
+  SELECT id, CAST(latitude AS DOUBLE) AS lat, CAST(longitude AS DOUBLE) AS lon,
+         nullif(lower(nfc_normalize(regexp_replace(category, '^\\s+|\\s+$', '', 'g'))), '') AS kind
+  FROM restaurant_detail WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+pairs AS (
+  SELECT a.id, b.id AS alternative_id,
+         CAST(round(2 * 6371000 * asin(sqrt(least(1, sin(radians(b.lat - a.lat) / 2) ** 2
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2)))) AS BIGINT) AS distance_m
+  FROM places a JOIN places b ON a.kind = b.kind AND a.id <> b.id)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY distance_m, alternative_id) AS INTEGER) AS rank,
+       alternative_id, distance_m
+FROM pairs QUALIFY rank <= 3
+"""

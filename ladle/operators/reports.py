@@ -43,7 +43,11 @@ def restaurant_order_summary(restaurants: DataFrame, orders: DataFrame) -> DataF
     ``joined_rows`` = max(1, order_rows) is the restaurant's share of the
     row-level join, from which both published reports follow.
     """
-    totals = order_totals(orders)
+    return summary_of_totals(restaurants, order_totals(orders))
+
+
+def summary_of_totals(restaurants: DataFrame, totals: DataFrame) -> DataFrame:
+    """``restaurant_order_summary`` from orders already totalled per ``restaurant_id``."""
     r = restaurants.select("id", "category", "cooking_bin")
     s = r.join(totals, r["id"] == totals["restaurant_id"], "left")
     return s.select(

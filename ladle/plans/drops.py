@@ -11,8 +11,6 @@ the start of the next run, so no record lands twice and none is missing.
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -21,7 +19,7 @@ from pyspark.sql import types as T
 
 from ladle import schemas
 from ladle.operators.landing import add_day_partition, round_discount
-from ladle.sinks.warehouse import FileSystem, Warehouse
+from ladle.sinks.warehouse import FileSystem, Warehouse, new_token
 from ladle.sources import csv_records
 
 LANDED_DROPS = "order_detail_landed"
@@ -48,15 +46,18 @@ def landed_rows(flagged: DataFrame) -> DataFrame:
 class OrderDropLoader:
     """Lands new order files of a record table into a warehouse, once each."""
 
+    runs = "_order_drop_runs"
+    quarantine, processed = QUARANTINE, PROCESSED
+
     def __init__(self, warehouse: Warehouse, hook: Callable[[str], None] = _noop):
         self.wh = warehouse
         self.hook = hook
-        self.runs_dir = f"{warehouse.location}/_order_drop_runs"
+        self.runs_dir = f"{warehouse.location}/{self.runs}"
         self.fs = FileSystem(warehouse.spark, warehouse.root)
 
     def _processed(self) -> DataFrame:
-        if self.wh.exists(PROCESSED):
-            return self.wh.read(PROCESSED)
+        if self.wh.exists(self.processed):
+            return self.wh.read(self.processed)
         return self.wh.spark.createDataFrame([], PROCESSED_SCHEMA)
 
     def _open_runs(self) -> list[str]:
@@ -73,15 +74,19 @@ class OrderDropLoader:
         files = self.wh.spark.read.parquet(f"{self.runs_dir}/{token}")
         batch = records.join(files, "file_name", "left_semi")
         flagged = csv_records.flag_order_records(batch)
-        self.wh.append(landed_rows(flagged), LANDED_DROPS, ["dt"], token=f"{token}-l", hook=self.hook)
-        self.hook("appended:landed")
-        self.wh.append(csv_records.quarantine(flagged), QUARANTINE, (), token=f"{token}-q", hook=self.hook)
+        self._take_in(flagged, files, token)
+        self.wh.append(csv_records.quarantine(flagged), self.quarantine, (), token=f"{token}-q", hook=self.hook)
         self.hook("appended:quarantine")
         processed = files.select("file_name", F.lit(token).alias("run_token"))
-        self.wh.append(processed, PROCESSED, (), token=f"{token}-p", hook=self.hook)
+        self.wh.append(processed, self.processed, (), token=f"{token}-p", hook=self.hook)
         self.hook("appended:processed")
         self.fs.touch(f"{self.runs_dir}/{token}.done")
 
+    def _take_in(self, flagged: DataFrame, files: DataFrame, token: str) -> None:
+        """Land the valid records of a run's files."""
+        self.wh.append(landed_rows(flagged), LANDED_DROPS, ["dt"], token=f"{token}-l", hook=self.hook)
+        self.hook("appended:landed")
+
     def run(self, records: DataFrame) -> int:
         """Finish any stopped run, then land the files not processed yet.
 
@@ -95,7 +100,7 @@ class OrderDropLoader:
         new_files = records.select("file_name").distinct().join(
             self._processed().select("file_name"), "file_name", "left_anti"
         )
-        token = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        token = new_token()
         self.hook("select")
         new_files.write.mode("errorifexists").parquet(f"{self.runs_dir}/{token}")
         self.hook("selected")
@@ -106,4 +111,4 @@ class OrderDropLoader:
         return self.wh.read(LANDED_DROPS).select(*DROP_COLUMNS)
 
     def quarantined(self) -> DataFrame:
-        return self.wh.read(QUARANTINE)
+        return self.wh.read(self.quarantine)

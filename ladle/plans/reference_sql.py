@@ -1,7 +1,8 @@
 """DuckDB statements of what the landing, enrichment and refresh jobs return."""
 
 from ladle.operators.reference_sql import AVG_DISCOUNT_BY_CATEGORY
-from ladle.reference_sql_parts import ENRICHED_RESTAURANTS_CTE, LANDED_ORDERS_CTE
+from ladle.reference_sql_parts import ENRICHED_RESTAURANTS_CTE, LANDED_ORDERS_CTE, cents, exact_mean
+from ladle.sources.reference_sql import ORDER_DROP_INCREMENTAL_LOAD, RESTAURANT_UPSERT
 
 LAND_ORDERS = f"WITH {LANDED_ORDERS_CTE.strip()} SELECT * FROM landed_orders"
 
@@ -53,3 +54,24 @@ SELECT table_name FROM (VALUES ('order_detail'), ('order_detail_enriched'),
   ('restaurant_detail'), ('restaurant_detail_enriched')) t(table_name)
 WHERE (SELECT count(*) FROM order_detail) >= 0
 """
+
+ORDER_CORRECTION_MERGE = f"""
+WITH {LANDED_ORDERS_CTE.strip()},
+records AS (
+  SELECT r.*, f.file_time FROM ({ORDER_DROP_INCREMENTAL_LOAD}) r
+  JOIN (SELECT DISTINCT file_name, file_time FROM order_detail_csv) f ON f.file_name = r.file_name),
+latest AS (
+  SELECT * FROM records WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_time DESC, file_name DESC, record_no DESC) = 1)
+SELECT * FROM landed_orders o WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.id = o.id)
+UNION ALL BY NAME
+SELECT * EXCLUDE (file_name, record_no, file_time) FROM latest
+UNION ALL BY NAME
+SELECT * EXCLUDE (file_name, record_no, file_time) FROM records WHERE id IS NULL
+"""
+
+INCREMENTAL_REFRESH = f"""
+WITH orders AS ({ORDER_CORRECTION_MERGE}), restaurants AS ({RESTAURANT_UPSERT})
+SELECT category, {exact_mean("sum(" + cents("o.discount") + ")", "count(o.discount)")} AS avg_discount
+FROM restaurants r LEFT JOIN orders o ON o.restaurant_id = r.id GROUP BY category
+"""

@@ -154,9 +154,11 @@ class Warehouse:
             f"AS SELECT {columns} FROM {self._rows(version)}"
         )
 
-    def _publish(self, table: str, version: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
+    def _publish(
+        self, table: str, version: str, schema: T.StructType, partition_by: Sequence[str], kept: Sequence[str] = ()
+    ) -> None:
         """Note the version beside the data, then show it."""
-        text = json.dumps({"schema": schema.jsonValue(), "partition_by": list(partition_by)})
+        text = json.dumps({"schema": schema.jsonValue(), "partition_by": list(partition_by), "kept": list(kept)})
         self.fs.write_text(f"{self.location}/{table}/{VERSIONS}/{version}", text)
         self._show(table, version)
 
@@ -172,11 +174,18 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self._rows(version)} RECOVER PARTITIONS")
         complete = set(self.runs(table, version))
         found = self.spark.sql(f"SHOW PARTITIONS {self._rows(version)}").collect()
-        for run in {r.partition.split("/")[0].partition("=")[2] for r in found} - complete:
+        for run in {_run_of(r.partition) for r in found} - complete:
             self._drop_run(version, run)
+        self._list(table, version, about.get("kept", ()))
         self._show(table, version)
         return True
 
+    def _list(self, table: str, version: str, kept: Sequence[str]) -> None:
+        """Let a version list partitions that earlier versions wrote, where they are."""
+        if kept:
+            parts = (f"PARTITION ({_partition_spec(p)}) LOCATION '{self._path(table, _run_of(p))}/{p}'" for p in kept)
+            self.spark.sql(f"ALTER TABLE {self._rows(version)} ADD IF NOT EXISTS {' '.join(parts)}")
+
     # -- runs ------------------------------------------------------------
     def runs(self, table: str, version: str | None = None) -> list[str]:
         """The complete runs that wrote a table's rows, oldest first."""
@@ -241,10 +250,33 @@ class Warehouse:
         hook(f"overwrite:{table}")
         version = _new_version()
         self._create(table, version, df.schema, partition_by)
-        self._write_run(df, table, version, "first")
+        self._write_run(df, table, version, version)
         hook(f"written:{table}")
         self._publish(table, version, df.schema, partition_by)
 
+    def replaced(self, table: str, token: str) -> bool:
+        """True when ``replace_partitions`` has completed under this token."""
+        return self.fs.exists(f"{self.location}/{table}/{VERSIONS}/v{token}")
+
+    def replace_partitions(
+        self, df: DataFrame, table: str, key: str, values: Sequence[str | None], token: str, hook: Hook = _noop
+    ) -> None:
+        """Show ``df``'s rows in place of the partitions whose ``key`` is one of ``values``, all at once.
+
+        All other partitions keep their files, which the new version lists where they are.  The table must
+        have been written whole, partitioned by ``key`` alone, and tokens must sort after those before them.
+        """
+        hook(f"replace:{table}")
+        gone = {f"{key}={NULL_FOLDER if value is None else value}" for value in values}
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._rows(self._version(table))}").collect()
+        kept = [r.partition for r in listed if r.partition.partition("/")[2] not in gone]
+        version = f"v{token}"
+        self._create(table, version, df.schema, [key])
+        self._write_run(df, table, version, version)
+        self._list(table, version, kept)
+        hook(f"written:{table}")
+        self._publish(table, version, df.schema, [key], kept)
+
     def append(
         self,
         df: DataFrame,
@@ -269,6 +301,11 @@ class Warehouse:
         hook(f"written:{table}")
 
 
+def _run_of(listed: str) -> str:
+    """The run that wrote a partition, as the catalog lists it."""
+    return listed.split("/")[0].partition("=")[2]
+
+
 def _partition_spec(listed: str) -> str:
     """A partition as the catalog lists it, ``a=1/b=2``, in the form that statements take."""
     pairs = (part.partition("=")[::2] for part in listed.split("/"))
@@ -276,6 +313,10 @@ def _partition_spec(listed: str) -> str:
     return ", ".join(f"`{name}` = " + ("null" if value == NULL_FOLDER else f"'{value}'") for name, value in values)
 
 
+def new_token() -> str:
+    """A name that sorts after those made earlier."""
+    return f"{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
+
+
 def _new_version() -> str:
-    """A name that sorts after those of earlier versions."""
-    return f"v{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
+    return f"v{new_token()}"
