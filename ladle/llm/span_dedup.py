@@ -8,6 +8,8 @@ whole; only the edges of branching paths are compared one by one.
 
 from __future__ import annotations
 
+from itertools import chain, compress
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,22 +24,28 @@ MARK_WORDS = 5
 _PLACE = "doc_id long, text_key int, place int, size int"
 
 
-def compact(hashes: np.ndarray, span_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(mark, path, place, size) of a text's paths: ``size`` edges from word ``place`` on.
+def compact(hashes: np.ndarray, lengths: np.ndarray, span_words: int) -> tuple[np.ndarray, ...]:
+    """(mark, path, text, place, size) of the paths of many texts, whose words lie one after another.
 
-    ``path`` is a hash of all words of the path.  Its edges all hold the mark, so the first and the last of
-    them cover every word.
+    A path has ``size`` edges from word ``place`` of its text on, and ``path`` is a hash of all its words.  Its
+    edges all hold the mark, so the first and the last of them cover every word.
     """
     edges = combine(hashes, span_words)
     if not len(edges):
-        return edges, edges, np.empty(0, np.int64), np.empty(0, np.int64)
+        return tuple(np.empty(0, np.int64) for _ in range(5))
     groups = combine(hashes, MARK_WORDS)
     views = np.lib.stride_tricks.sliding_window_view(groups, span_words - MARK_WORDS + 1)
     lowest = views.argmin(1) + np.arange(len(edges))
-    starts = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
-    sizes = np.diff(np.append(starts, len(edges)))
+    ends = np.cumsum(lengths)
+    text = np.repeat(np.arange(len(lengths)), lengths)[: len(edges)]
+    crosses = np.arange(len(edges)) + span_words > ends[text]
+    cuts = np.append(True, (lowest[1:] != lowest[:-1]) | (text[1:] != text[:-1])) | crosses
+    bounds = np.append(np.flatnonzero(cuts), len(edges))
+    inside = ~crosses[bounds[:-1]]
+    starts, sizes = bounds[:-1][inside], np.diff(bounds)[inside]
     path = combine(np.stack((edges[starts], edges[starts + sizes - 1], sizes.astype(np.uint64)), 1).ravel(), 3)[::3]
-    return groups[lowest[starts]], path, starts, sizes
+    own = text[starts]
+    return groups[lowest[starts]], path, own, starts - (ends - lengths)[own], sizes
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -48,9 +56,10 @@ def paths(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame:
     """(mark, path, doc_id, text_key, place, size) of every text's paths; see ``compact``."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [compact(word_hashes(text.split()), span_words) for text in utf8(batch.column(2))]
-        mark, path, place, size = (np.concatenate([f[i] for f in found]) if found else np.empty(0) for i in range(4))
-        rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+        words = [text.split() for text in utf8(batch.column(2))]
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        mark, path, text, place, size = compact(word_hashes(list(chain.from_iterable(words))), lengths, span_words)
+        rows = pa.array(text)
         hashed = [pa.array(x.astype(np.uint64).view(np.int64)) for x in (mark, path)]
         own = [batch.column(i).take(rows) for i in range(2)]
         counts = [pa.array(x.astype(np.int32)) for x in (place, size)]
@@ -89,11 +98,14 @@ def repeated_spans(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFrame:
         F.max("doc_id").alias("last"),
         (F.min("path") < F.max("path")).alias("branches"),
     )
-    shared = written(found.join(seen.where("first < last").select("mark", "first", "branches"), "mark").drop("path"))
+    # Both joins meet a written table, so that Spark can split the rows of a very common mark or edge.
+    seen = written(seen.where("first < last").select("mark", "first", "branches"))
+    shared = written(found.join(seen, "mark").drop("path"))
     whole = shared.where("not branches and first < doc_id").select("doc_id", "text_key", "place", "size")
     edges = written(_edges(docs, shared.where("branches"), span_words))
     firsts = edges.groupBy("mark", "edge").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    later = edges.join(firsts.where("first < last").select("mark", "edge", "first"), ["mark", "edge"])
+    firsts = written(firsts.where("first < last").select("mark", "edge", "first"))
+    later = edges.join(firsts, ["mark", "edge"])
     return whole.union(later.where("first < doc_id").select("doc_id", "text_key", "place", "size"))
 
 
@@ -109,14 +121,15 @@ def drop_repeated_spans(docs: DataFrame, span_words: int = SPAN_WORDS) -> DataFr
         counts, removed, texts = [], [], []
         for text, spans in zip(utf8(batch.column(1)), batch.column(2).to_pylist(), strict=True):
             words = text.split()
-            gone = np.zeros(len(words) + 1, np.int64)
-            for span in spans or ():
-                gone[span["place"]] += 1
-                gone[span["place"] + span["size"] + span_words - 1] -= 1
-            kept = (np.cumsum(gone)[:-1] == 0).tolist()
             counts.append(len(words))
-            texts.append(b" ".join([word for word, stays in zip(words, kept, strict=True) if stays]).decode())
-            removed.append(len(words) - sum(kept))
+            if spans:
+                gone = np.zeros(len(words) + 1, np.int64)
+                for span in spans:
+                    gone[span["place"]] += 1
+                    gone[span["place"] + span["size"] + span_words - 1] -= 1
+                words = list(compress(words, (np.cumsum(gone)[:-1] == 0).tolist()))
+            removed.append(counts[-1] - len(words))
+            texts.append(b" ".join(words).decode())
         arrays = [batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())]
         return pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_words", "n_removed", "text"])
 
