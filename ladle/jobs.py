@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladle import schemas
-from ladle.operators import approx, dimension, duplicates, enrich, files, landing, reports, suggestions
+from ladle.operators import approx, dimension, duplicates, enrich, files, landing, profiles, reports, suggestions
 from ladle.operators.join import restaurant_order_join as join_restaurants_orders
 from ladle.plans import refresh as plan
 from ladle.plans.corrections import IncrementalRefresh, OrderCorrections
@@ -380,6 +380,15 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return read_export(spark, t.export_path(plan.DISCOUNT_REPORT), plan.DISCOUNT_REPORT_SCHEMA)
 
 
+def order_column_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, gaps, distinct values and quantiles of every order column per month, from stored daily profiles alone."""
+    t = _target(spark, "order_column_profiles")
+    landed = plan.land_orders(t, src.read_orders(spark, folder))
+    t.warehouse.overwrite(profiles.daily_profiles(landed), "order_column_profiles", ["dt"])
+    stored = t.warehouse.read("order_column_profiles")
+    return profiles.combined(stored, F.substring("dt", 1, 6).alias("month"))
+
+
 def warehouse_table_list(spark: SparkSession, folder: str) -> DataFrame:
     """Tables of a new warehouse database after one full refresh."""
     t = _target(spark, "warehouse_table_list")

@@ -23,7 +23,7 @@ from ladle.operators import enrich, landing, reports
 from ladle.sinks.csv_export import export_csv, read_export
 from ladle.session import shared_dir
 from ladle.sinks.warehouse import Warehouse
-from ladle.sources.jdbc import read_jdbc
+from ladle.sources.jdbc import balanced_slices, read_jdbc
 
 LANDED_ORDERS = "order_detail"
 LANDED_RESTAURANTS = "restaurant_detail"
@@ -82,19 +82,25 @@ def land(
 
 
 def land_from_database(
-    target: RefreshTarget, url: str, properties: dict[str, str] | None = None, label: str = "warehouse", slices: int = 8
+    target: RefreshTarget,
+    url: str,
+    properties: dict[str, str] | None = None,
+    label: str = "warehouse",
+    slices: int = 8,
+    slice_by: tuple[str, str] = ("price", "latitude"),
 ) -> tuple[DataFrame, DataFrame]:
     """Land both source tables of a relational database; read them back with a ``Source`` label.
 
-    Orders are read in ``slices`` by price range, so no task reads them all.
+    Each table is read in up to ``slices`` ranges of a column with about as many rows each; ``slice_by`` names
+    the columns, of orders and of restaurants, as the database's own SQL writes them.
     """
     spark = target.warehouse.spark
-    orders = read_jdbc(
-        spark, url, "ORDER_DETAIL", properties,
-        num_partitions=slices, column="PRICE", lower_bound=0, upper_bound=1000, schema=schemas.ORDER_SOURCE,
-    )
-    restaurants = read_jdbc(spark, url, "RESTAURANT_DETAIL", properties, schema=schemas.RESTAURANT_SOURCE)
-    landed = land(target, orders, restaurants)
+    sources = (("ORDER_DETAIL", schemas.ORDER_SOURCE), ("RESTAURANT_DETAIL", schemas.RESTAURANT_SOURCE))
+    read = []
+    for (table, schema), column in zip(sources, slice_by, strict=True):
+        ranges = balanced_slices(spark, url, table, column, slices, properties)
+        read.append(read_jdbc(spark, url, table, properties, schema=schema, predicates=ranges))
+    landed = land(target, *read)
     return landing.add_source_tag(landed[0], label), landing.add_source_tag(landed[1], label)
 
 

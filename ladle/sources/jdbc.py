@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -75,6 +78,37 @@ def read_jdbc(
     return df
 
 
+def balanced_slices(
+    spark: SparkSession, url: str, table: str, column: str, slices: int, properties: dict[str, str] | None = None
+) -> list[str]:
+    """Conditions that cut a table into ranges of ``column`` with about as many rows each, for ``read_jdbc``.
+
+    The database numbers the rows in order of the column, which may hold numbers, times or text, and returns
+    only the values at the cuts.  NULLs are in the first slice.  A value on many rows isn't split, so there can
+    be fewer slices.  ``column`` is written as the database's own SQL needs it.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("preferTimestampNTZ", "true")
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    ordered = f"SELECT v, ROW_NUMBER() OVER () AS n FROM (SELECT {column} AS v FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}) o"
+    rows = reader.option("query", f"SELECT COUNT({column}) AS n FROM {table}").load().first()[0]
+    if slices < 2 or rows < slices:
+        return ["1 = 1"]
+    places = ", ".join(str(rows * i // slices + 1) for i in range(1, slices))
+    found = reader.option("query", f"SELECT v FROM ({ordered}) p WHERE n IN ({places})").load().collect()
+    cuts = [_literal(v) for v in sorted({r[0] for r in found})]
+    ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:], strict=False)]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *ranges, f"{column} >= {cuts[-1]}"]
+
+
+def _literal(value: object) -> str:
+    """A number, time or text as every database's JDBC driver reads it."""
+    if isinstance(value, (int, float, Decimal)):
+        return str(value)
+    text = str(value).replace("'", "''")
+    return f"{{ts '{text}'}}" if isinstance(value, datetime) else f"'{text}'"
+
+
 def write_jdbc(
     df: DataFrame,
     url: str,
