@@ -39,7 +39,8 @@ def record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int =
     )
 
 
-def _run(stream: DataFrame, batch: Batch, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
+def run_batches(stream: DataFrame, batch: Batch, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
+    """Hand a stream's micro-batches to ``batch`` until the files present are read."""
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
@@ -65,7 +66,7 @@ def land_order_stream(
         warehouse.append(landed_rows(flagged), LANDED_DROPS, ["dt"], token=f"{token}-l")
         warehouse.append(csv_records.quarantine(flagged), QUARANTINE, (), token=f"{token}-q")
 
-    return _run(records, batch, checkpoint)
+    return run_batches(records, batch, checkpoint)
 
 
 def valid_orders(records: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def daily_order_count_stream(
     def batch(df: DataFrame, batch_id: int) -> None:
         warehouse.overwrite(df, DAILY_COUNTS)
 
-    return _run(totals, batch, checkpoint, "complete")
+    return run_batches(totals, batch, checkpoint, "complete")
 
 
 def restaurant_totals_stream(records: DataFrame, warehouse: Warehouse, checkpoint: str) -> StreamingQuery:
@@ -126,7 +127,7 @@ def restaurant_totals_stream(records: DataFrame, warehouse: Warehouse, checkpoin
     def batch(df: DataFrame, batch_id: int) -> None:
         warehouse.overwrite(df, CATEGORY_TOTALS)
 
-    return _run(totals, batch, checkpoint, "complete")
+    return run_batches(totals, batch, checkpoint, "complete")
 
 
 def category_means(restaurants: DataFrame, totals: DataFrame) -> DataFrame:
@@ -153,4 +154,4 @@ def restaurant_change_stream(
     def batch(df: DataFrame, batch_id: int) -> None:
         store.apply(df, token=f"{name}-{query_id(warehouse.spark, checkpoint)}-{batch_id}")
 
-    return _run(records, batch, checkpoint)
+    return run_batches(records, batch, checkpoint)
