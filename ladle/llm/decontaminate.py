@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from ladle.llm.words import map_batches, utf8
 
-#: Characters in a q-gram; a power of two.
-Q = 16
 #: Edits allowed per character of an item.
 EDIT_RATE = 0.05
-#: Shorter items say too little to tell a leak from chance.
-MIN_ITEM_CHARS = 40
+#: Characters in a q-gram, and the shortest items looked for by them: an item with all edits it may have still
+#: shares one q-gram at least.
+Q_SIZES = ((16, 64), (8, 8), (4, 4), (2, 2), (1, 1))
+#: Shorter items must stand as words of their own.
+MIN_INNER_CHARS = 8
 #: Characters of items that one pass over the texts looks for.
 BLOCK_CHARS = 2_000_000
 
@@ -36,14 +37,14 @@ def fold(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.where(space, np.uint32(32), codes)[kept], kept
 
 
-def grams(codes: np.ndarray) -> np.ndarray:
-    """One hash per run of Q neighbouring code points."""
+def grams(codes: np.ndarray, q: int) -> np.ndarray:
+    """One hash per run of ``q`` neighbouring code points; ``q`` is a power of two."""
     hashes = codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     step = 1
-    while step < Q and len(hashes) > step:
+    while step < q and len(hashes) > step:
         hashes = (hashes[:-step] ^ (hashes[:-step] >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) + hashes[step:]
         step *= 2
-    return hashes if step == Q else hashes[:0]
+    return hashes if step == q else hashes[:0]
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -65,9 +66,10 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 class ItemIndex:
     """The q-grams of a block of benchmark items, by hash."""
 
-    def __init__(self, items: Iterable[tuple[int, np.ndarray]]):
+    def __init__(self, items: Iterable[tuple[int, np.ndarray]], q: int):
+        self.q = q
         self.ids, self.codes = zip(*items, strict=True)
-        hashes = [grams(codes) for codes in self.codes]
+        hashes = [grams(codes, q) for codes in self.codes]
         joined = np.concatenate(hashes)
         order = np.argsort(joined, kind="stable")
         self.hashes = joined[order]
@@ -77,11 +79,11 @@ class ItemIndex:
         self.table[self.hashes >> np.uint64(64 - _TABLE_BITS)] = True
         lengths = np.array([len(codes) for codes in self.codes])
         self.budget = (EDIT_RATE * lengths).astype(np.int64)
-        self.least = lengths - Q + 1 - Q * self.budget
+        self.least = lengths - q + 1 - q * self.budget
 
     def search(self, codes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(item, start, end, edits) of every match within an item's edit budget."""
-        found = grams(codes)
+        found = grams(codes, self.q)
         at = np.flatnonzero(self.table[found >> np.uint64(64 - _TABLE_BITS)])
         low, high = (np.searchsorted(self.hashes, found[at], side) for side in ("left", "right"))
         times = high - low
@@ -97,10 +99,15 @@ class ItemIndex:
         for key in keys[counts >= self.least[keys >> 40]].tolist():
             i, start = key >> 40, (key & (1 << 40) - 1) * int(self.budget[key >> 40] + 1) - len(codes)
             match = self._confirm(i, codes, start)
-            if match and match not in seen:
+            if match and match not in seen and self._stands_alone(codes, *match[:3]):
                 seen.add(match)
                 yield match
 
+    def _stands_alone(self, codes: np.ndarray, i: int, start: int, end: int) -> bool:
+        """False for a short item inside a longer word."""
+        around = [*codes[max(0, start - 1) : start], *codes[end : end + 1]]
+        return len(self.codes[i]) >= MIN_INNER_CHARS or not any(chr(code).isalnum() for code in around)
+
     def _confirm(self, i: int, codes: np.ndarray, start: int) -> tuple[int, int, int, int] | None:
         item, budget = self.codes[i], int(self.budget[i])
         start, end = start - budget, start + 3 * budget + 2 + len(item)
@@ -128,20 +135,27 @@ class ItemIndex:
         return int(np.abs(np.where(row <= edits, shifts - len(item), len(text))).argmin())
 
 
-def item_blocks(items: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[ItemIndex]:
-    """The items (item_id, text) in blocks of bounded size; null and short texts are left out."""
+def _indexes(items: list[tuple[int, np.ndarray]]) -> list[ItemIndex]:
+    by_q: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for item in items:
+        by_q.setdefault(next(q for q, least in Q_SIZES if len(item[1]) >= least), []).append(item)
+    return [ItemIndex(found, q) for q, found in by_q.items()]
+
+
+def item_blocks(items: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[list[ItemIndex]]:
+    """The items (item_id, text) in blocks of bounded size; null and empty texts are left out."""
     block, size = [], 0
     for item_id, text in items.select("item_id", "text").where("text is not null").distinct().toLocalIterator():
         codes, _ = fold(text.strip(" \t\n\v\f\r"))
-        if len(codes) < MIN_ITEM_CHARS:
+        if not len(codes):
             continue
         if block and size + len(codes) > block_chars:
-            yield ItemIndex(block)
+            yield _indexes(block)
             block, size = [], 0
         block.append((item_id, codes))
         size += len(codes)
     if block:
-        yield ItemIndex(block)
+        yield _indexes(block)
 
 
 def find_items(docs: DataFrame, items: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -150,35 +164,39 @@ def find_items(docs: DataFrame, items: DataFrame, block_chars: int = BLOCK_CHARS
     An item counts as repeated if the text holds all of it within its edit budget, letter case and the
     amount of space aside; ``start`` and ``end`` are code points of the text.  A match with k edits keeps
     at least n + 1 - q - kq of an item's q-grams on neighbouring diagonals: bands with fewer are passed over, the
-    others are aligned.  Items are looked for in blocks of bounded size, one pass over the texts each.
+    others are aligned.  Items under eight characters must match exactly, as words of their own.  Items are
+    looked for in blocks of bounded size, one pass over the texts each.
     Null texts repeat nothing; repeated rows of either table don't repeat a match.
     """
     schema = "doc_id long, item_id long, start long, end long, edits long"
     found = docs.sparkSession.createDataFrame([], schema)
-    for index in item_blocks(items, block_chars):
-        found = found.union(map_batches(docs.select("doc_id", "text"), _searcher(index), schema, 1 << 20))
+    for indexes in item_blocks(items, block_chars):
+        found = found.union(map_batches(docs.select("doc_id", "text"), _searcher(indexes), schema, 1 << 20))
     return found.distinct()
 
 
-def _searcher(index: ItemIndex):
+def _searcher(indexes: list[ItemIndex]):
     names = ["doc_id", "item_id", "start", "end", "edits"]
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
             codes, places = fold(text.decode())
-            for i, start, end, edits in index.search(codes):
-                first, last = max(start, 0), min(end, len(places)) - 1
-                rows.append((doc_id, index.ids[i], int(places[first]), int(places[last]) + 1, edits))
+            for index in indexes:
+                for i, start, end, edits in index.search(codes):
+                    first, last = max(start, 0), min(end, len(places)) - 1
+                    rows.append((doc_id, index.ids[i], int(places[first]), int(places[last]) + 1, edits))
         return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(5)], names)
 
     return run
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text repeats no benchmark item.
+    """The rows of ``docs`` whose text repeats no benchmark item of eight characters or more.
 
+    Shorter ones, a single word mostly, stand in many texts by chance.
     Rows sharing a doc_id stay or go together; rows without a doc_id are judged as one document.
     """
+    items = items.where(F.length(F.trim("text")) >= MIN_INNER_CHARS)
     leaks = find_items(docs, items).select(F.col("doc_id").alias("_leak_id")).distinct()
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["_leak_id"]), "left_anti")
