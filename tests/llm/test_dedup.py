@@ -13,24 +13,27 @@ from ladle.llm import components, line_dedup, simhash, span_dedup
 from tests.llm.conftest import SCHEMA, rows_of, sentence
 
 
-@pytest.mark.parametrize("size", [1, 2])
-def test_lines(docs, odd_texts, size):
-    seen, expected = set(), Counter()
-    order = sorted(set(odd_texts), key=lambda row: (row[0] is not None, row[0] or 0))
-    left = {}
-    for row in order:
+@pytest.mark.parametrize("least", [1, 100, 250])
+def test_lines(spark, odd_texts, least):
+    rng = random.Random(8)
+    pool = [sentence(rng, n) for n in (1, 1, 2, 3, 5, 8, 13, 25)] + ["}", "", " \t"]
+    texts = odd_texts + [(100 + i, "\n".join(rng.choices(pool, k=12))) for i in range(40)]
+    seen, left = set(), {}
+    for row in sorted(set(texts), key=lambda row: (row[0] is not None, row[0] or 0)):
         raw = (row[1] or "").split("\n")
         filled = [i for i, line in enumerate(raw) if line.encode().split()]
-        gone = set()
-        for places in zip(*(filled[i:] for i in range(size)), strict=False):
-            run = tuple(raw[i].strip(" \t\n\r\v\f") for i in places)
-            gone.update(places if run in seen else ())
-            seen.add(run)
+        lines, gone = [raw[i].strip(" \t\n\r\v\f") for i in filled], set()
+        for end in range(1, len(lines) + 1):
+            for start in range(end):
+                run = tuple(lines[start:end])
+                if sum(len(line.encode()) for line in run) >= least:
+                    gone.update(filled[start:end] if run in seen else ())
+                    seen.add(run)
         left[row] = None if row[1] is None else "\n".join(line for i, line in enumerate(raw) if i not in gone)
-    for row in odd_texts:
-        if row[0] != 2:  # two texts share this doc_id, and either may come first
-            expected[row[0], left[row]] += 1
-    got = line_dedup.drop_repeated_lines(docs, size)
+    # Two texts share the doc_id 2, and either may come first.
+    expected = Counter((row[0], left[row]) for row in texts if row[0] != 2)
+    docs = spark.createDataFrame(rows_of(texts), SCHEMA)
+    got = line_dedup.drop_repeated_lines(docs, least)
     assert got.columns == docs.columns
     assert Counter((r.doc_id, r.text) for r in got.collect() if r.doc_id != 2) == expected
 
@@ -38,9 +41,9 @@ def test_lines(docs, odd_texts, size):
 def test_long_line_between_different_neighbours(spark):
     rng = random.Random(4)
     line, around = sentence(rng, 60), [sentence(rng, 8) for _ in range(4)]
-    texts = [f"{around[0]}\n{line}\n{around[1]}", f"{around[2]}\n{line}\n{around[3]}", line]
+    texts = [f"{around[0]}\n{line}\n}}\n{around[1]}", f"{around[2]}\n}}\n{line}\n{around[3]}", line]
     left = line_dedup.drop_repeated_lines(spark.createDataFrame(rows_of(enumerate(texts)), SCHEMA))
-    assert {r.doc_id: r.text for r in left.collect()} == {0: texts[0], 1: f"{around[2]}\n{around[3]}", 2: ""}
+    assert {r.doc_id: r.text for r in left.collect()} == {0: texts[0], 1: f"{around[2]}\n}}\n{around[3]}", 2: ""}
 
 
 def test_spans(docs, odd_texts):
