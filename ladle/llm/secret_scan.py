@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 import pyarrow as pa
@@ -24,12 +24,18 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
+#: A line break inside a key, also written out as in JSON, and what indents or quotes the next line.
+_BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t>|#*]*"
 #: Encoded bytes that may hold keys: base64 or hex digits, which go on in the next line after 64 or more.
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}+(?:(?<=[A-Za-z0-9+/]{64})\r?\n[A-Za-z0-9+/]++)*+={0,2}")
-_ENCODED_LINE = re.compile(r"[A-Za-z0-9+/]+")
-_HEX_DIGITS = re.compile(r"(?:[0-9A-Fa-f]{2})*")
+_ENCODED = re.compile(rf"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{{40,}}+(?:(?<=[A-Za-z0-9+/]{{64}}){_BREAK}[A-Za-z0-9+/]++)*+={{0,2}}")
+_LINE_BREAK = re.compile(_BREAK)
+#: A private key as text, which may be encoded once more as a whole.
+_KEY_TEXT = re.compile(rb"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]*+)-----END [A-Z ]*PRIVATE KEY-----\s*")
+_HEX_DIGITS = re.compile(r"[0-9A-Fa-f]{40,}")
 #: The fewest encoded characters of a key.
 _LEAST_ENCODED = 40
+#: More values than any private key holds side by side.
+_MOST_VALUES = 12
 
 _SEQUENCE, _INTEGER, _OCTETS = 0x30, 0x02, 0x04
 _OPENSSH = b"openssh-key-v1\0"
@@ -49,7 +55,7 @@ def is_signed_token(header: str, payload: str) -> bool:
     return found is not None and isinstance(found.get("alg"), str) and _json_object(payload) is not None
 
 
-def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
+def _element(data: memoryview, at: int) -> tuple[int, int, int] | None:
     """(tag, start, end) of the value at ``at`` in distinguished encoding; None if it doesn't fit."""
     if at + 2 > len(data):
         return None
@@ -62,9 +68,9 @@ def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
     return (data[at], start, start + length) if start + length <= len(data) else None
 
 
-def private_key_size(data: bytes) -> int:
+def private_key_size(data: memoryview) -> int:
     """How many of the first bytes are a private key: nested lengths that fit, around a version and a key."""
-    if data.startswith(_OPENSSH):
+    if data[: len(_OPENSSH)] == _OPENSSH:
         return _openssh_size(data)
     outer = _element(data, 0)
     if outer is None or outer[0] != _SEQUENCE:
@@ -72,7 +78,7 @@ def private_key_size(data: bytes) -> int:
     tags, at = [], outer[1]
     while at < outer[2]:
         inner = _element(data, at)
-        if inner is None or inner[2] > outer[2]:
+        if inner is None or inner[2] > outer[2] or len(tags) == _MOST_VALUES:
             return 0
         if not tags and (inner[0] != _INTEGER or inner[2] - inner[1] != 1 or data[inner[1]] > 1):
             return 0
@@ -82,8 +88,8 @@ def private_key_size(data: bytes) -> int:
     return outer[2] if numbers_only or tags[1:3] == [_SEQUENCE, _OCTETS] or tags[1:2] == [_OCTETS] else 0
 
 
-def _openssh_size(data: bytes) -> int:
-    """The size of a key in OpenSSH's format: three strings, a number of public keys, those, and the private part.
+def _openssh_size(data: memoryview) -> int:
+    """The size of a key in OpenSSH's format: three strings, the number of public keys, those, and the private part.
 
     All of ``data`` if its end is missing; 0 if not even the first string fits.
     """
@@ -102,41 +108,81 @@ def _openssh_size(data: bytes) -> int:
     return at
 
 
-def _from_hex(packed: str) -> bytes:
-    return bytes.fromhex(_HEX_DIGITS.match(packed)[0])
-
-
-def _from_base64(packed: str) -> bytes:
-    whole = packed[: len(packed) - (len(packed) % 4 == 1)]
-    return base64.b64decode(whole + "=" * (-len(whole) % 4))
-
-
-def _may_open_key(head: bytes) -> bool:
+def _may_open_key(head: memoryview) -> bool:
     """Whether a key can begin with these 12 bytes: a sequence that begins with a number, or OpenSSH's mark."""
     if len(head) < 12 or head[0] != _SEQUENCE:
         return head[:12] == _OPENSSH[:12]
     return head[2 + (head[1] & 0x7F if head[1] & 0x80 else 0) :][:1] == bytes([_INTEGER])
 
 
-def find_private_keys(encoded: str) -> list[tuple[int, int]]:
+class _Decoded:
+    """The bytes that a run of base64 or hex digits stands for from any digit on, each decoded once."""
+
+    def __init__(self, packed: str):
+        self.packed = packed
+        self.hex_runs = [m.span() for m in _HEX_DIGITS.finditer(packed)]
+        self.hex_starts = [start for start, _ in self.hex_runs]
+        self.known: dict[tuple[int, int], memoryview] = {}
+
+    def base64(self, offset: int) -> memoryview:
+        first = offset % 4
+        if (0, first) not in self.known:
+            whole = self.packed[first : len(self.packed) - ((len(self.packed) - first) % 4 == 1)]
+            self.known[0, first] = memoryview(base64.b64decode(whole + "=" * (-len(whole) % 4)))
+        return self.known[0, first][(offset - first) // 4 * 3 :]
+
+    def hex(self, offset: int) -> memoryview:
+        at = bisect_right(self.hex_starts, offset) - 1
+        if at < 0 or offset >= self.hex_runs[at][1]:
+            return memoryview(b"")
+        start, end = self.hex_runs[at]
+        first = start + (offset - start) % 2
+        if (1, first) not in self.known:
+            self.known[1, first] = memoryview(bytes.fromhex(self.packed[first : end - (end - first) % 2]))
+        return self.known[1, first][(offset - first) // 2 :]
+
+
+def _size_of_key(data: memoryview) -> int:
+    """How many of the first bytes are a private key, as it is or as text; 0 if they aren't."""
+    if _may_open_key(data[:12]):
+        return private_key_size(data)
+    written_out = _KEY_TEXT.match(data) if data[:11] == b"-----BEGIN " else None
+    return written_out.end() if written_out and find_private_keys(bytes(written_out[1]).decode()) else 0
+
+
+def _keys_in(encoded: str) -> list[tuple[int, int]]:
     """(start, end) of the private keys in lines of base64 or hex digits.
 
     A key begins a line.  Its own lengths tell where it ends, so text that follows it does no harm.
     """
-    lines = [(m.start(), m[0]) for m in _ENCODED_LINE.finditer(encoded)]
-    offsets = list(accumulate((len(line) for _, line in lines), initial=0))
-    packed = "".join(line for _, line in lines)
+    breaks = [m.span() for m in _LINE_BREAK.finditer(encoded)]
+    digits = len(encoded.rstrip("="))
+    lines = list(zip([0, *(end for _, end in breaks)], [*(start for start, _ in breaks), digits], strict=True))
+    offsets = list(accumulate((end - start for start, end in lines), initial=0))
+    decoded = _Decoded("".join(encoded[start:end] for start, end in lines))
     found, done = [], 0
     for (start, _), offset in zip(lines, offsets, strict=False):
-        for decode, bits in ((_from_hex, 4), (_from_base64, 6)):
-            if offset < done or not _may_open_key(decode(packed[offset : offset + 24])[:12]):
-                continue
-            used = -(-8 * private_key_size(decode(packed[offset:])) // bits)
+        for decode, bits in ((decoded.hex, 4), (decoded.base64, 6)):
+            used = -(-8 * _size_of_key(decode(offset)) // bits) if offset >= done else 0
             if used >= _LEAST_ENCODED:
                 done = offset + used
                 last = bisect_left(offsets, done) - 1
                 end = lines[last][0] + done - offsets[last]
-                found.append((start, end if encoded[end:].strip("=") else len(encoded)))
+                found.append((start, end if end < digits else len(encoded)))
+    return found
+
+
+def find_private_keys(text: str) -> list[tuple[int, int]]:
+    """(start, end) of the private keys in a text, in base64 or hex.
+
+    Their lines may be indented, quoted or joined by written-out line breaks, and a key with its first and
+    last line may be encoded once more.  The time grows with the length of the text, whatever it holds.
+    """
+    found = []
+    for m in _ENCODED.finditer(text):
+        # The n of a written-out line break isn't part of the key after it.
+        start = m.start() + (m[0][0] == "n" and text[max(m.start() - 1, 0)] == "\\")
+        found += [(start + a, start + b) for a, b in _keys_in(text[start : m.end()])]
     return found
 
 
@@ -151,8 +197,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     found += [("signed_token", *m.span()) for m in _SIGNED_TOKEN.finditer(text) if is_signed_token(m[1], m[2])]
-    for m in _ENCODED.finditer(text):
-        found += [("private_key", m.start() + start, m.start() + end) for start, end in find_private_keys(m[0])]
+    found += [("private_key", *span) for span in find_private_keys(text)]
     order = {kind: i for i, kind in enumerate(PATTERN_KINDS + CONFIRMED_KINDS)}
     return sorted(found, key=lambda span: (span[1], order[span[0]], span[2]))
 

@@ -8,6 +8,7 @@ import json
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -79,6 +80,81 @@ def test_private_keys_over_lines():
     assert [(a, b) for _, a, b in secret_scan.find_secrets(f"{packed}\nword")] == [(0, len(packed))]
 
 
+def made_up_key(size: int) -> bytes:
+    """Bytes with the structure of a private key, made up for the tests."""
+    number = lambda size: b"\x02\x82" + size.to_bytes(2) + b"\x11" * size
+    body = b"\x02\x01\x00" + b"".join(map(number, (size, 3, size, 90, 90, 90)))
+    return b"\x30\x82" + len(body).to_bytes(2) + body
+
+
+def test_private_keys_in_other_layouts():
+    packed = base64.b64encode(made_up_key(211)).decode()
+    lines = [packed[i : i + 64] for i in range(0, len(packed), 64)]
+    opening, closing = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"
+    for between in ("\\n", "\\r\\n", "\\\\n", "\n    ", "\r\n\t", "\n> ", "\n> > "):
+        text = f'{{"key": "{between.join([opening, *lines, closing])}"}}'
+        found = [text[a:b] for kind, a, b in secret_scan.find_secrets(text) if kind == "private_key"]
+        assert found == [between.join(lines)]
+    again = base64.b64encode("\n".join([opening, *lines, closing, ""]).encode()).decode()
+    for whole in (again, "\n  ".join(again[i : i + 76] for i in range(0, len(again), 76))):
+        text = f"tls.key: {whole}\nnext: 1"
+        assert [text[a:b] for kind, a, b in secret_scan.find_secrets(text)] == [whole]
+    harmless = base64.b64encode("\n".join([opening, "QUJD" * 16, closing]).encode()).decode()
+    assert secret_scan.find_secrets(f"{harmless} {again[:200]}") == []
+
+
+def test_long_texts_of_key_openings():
+    """Lines that could each begin a key take time in proportion to their number."""
+    openings = [b"\x30\x83\x03\x00\x00\x02\x01\x00\x04\x83\x01\x00\x00", b"\x30\x83\x03\x00\x00" + b"\x02\x01\x00" * 13, b"-----BEGIN PRIVATE KEY-----"]
+    for opening in openings:
+        for line in (base64.b64encode(opening.ljust(48, b"\0")).decode(), opening.ljust(32, b"\0").hex()[:64]):
+            started = time.process_time()
+            secret_scan.find_secrets(f"{line}\n" * 50_000)
+            assert time.process_time() - started < 20
+
+
+def plain_scan(text: str) -> list[tuple[str, int, int]]:
+    """Patterned findings, looked for one character after another."""
+    letters, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    value = set(letters + letters.lower() + digits + "+/_.=-")
+    run = lambda at, allowed: next((i for i in range(at, len(text)) if text[i] not in allowed), len(text))
+    quoted = lambda at: at + (text[at : at + 1] in ("'", '"') and at < len(text))
+    found, done = [], dict.fromkeys(secret_scan.PATTERN_KINDS, 0)
+    for start in range(len(text)):
+        ends = {"access": run(start + 4, letters + digits) if text.startswith("AKIA", start) else 0, "hex": run(start, digits + "abcdef"), "assign": 0}
+        names = [n for n in ("password", "passwd", "secret", "token", "api_key", "apikey") if text[start : start + len(n)].lower() == n]
+        least = {"access": 16, "hex": 32, "assign": 0}
+        if names:
+            at = run(quoted(start + len(names[0])), " ")
+            if text[at : at + 1] in (":", "=") and at < len(text):
+                first = quoted(run(at + 1, " "))
+                ends["assign"], least["assign"] = run(first, value), first - start + 8
+                if ends["assign"] == first:
+                    ends["assign"] = 0
+        for kind, end in ends.items():
+            if start >= done[kind] and end > start and (kind != "access" or end > start + 4):
+                done[kind] = end
+                found += [(kind, start, end)] if end - start >= least[kind] else []
+    order = secret_scan.PATTERN_KINDS.index
+    return sorted(found, key=lambda span: (span[1], order(span[0])))
+
+
+def test_patterns_against_a_plain_scan():
+    # The credentials below are made up for the test.
+    rng = random.Random(9)
+    parts = ["password", "Passwd", "SECRET", "token", "api_key", "ApiKey", ":", "=", " ", "  ", '"', "'", "AKIA", "A1B2C3D4E5F6", "abcdef01" * 4, "0f", "xyz", "é", "\n", "=="]
+    for _ in range(3_000):
+        text = "".join(rng.choices(parts, k=rng.randrange(1, 25)))
+        assert [s for s in secret_scan.find_secrets(text) if s[0] in secret_scan.PATTERN_KINDS] == plain_scan(text), text
+
+
+def test_secrets_of_odd_rows(docs, no_docs, odd_texts):
+    found = secret_scan.scan(docs).collect()
+    assert Counter(r.doc_id for r in found) == Counter(doc_id for doc_id, _ in odd_texts)
+    assert all(r.secrets == [] for r in found)
+    assert secret_scan.scan(no_docs).collect() == []
+
+
 def test_quality(docs, odd_texts):
     judged = quality.ledger(docs)
     for row in judged.collect():
