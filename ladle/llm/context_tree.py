@@ -140,6 +140,17 @@ def count_corpus(docs: DataFrame, learned: DataFrame) -> DataFrame:
     return known.union(asked).groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("times").alias("times"))
 
 
+def commonest(counted: DataFrame, column: str, most: int) -> DataFrame:
+    """The rows with the highest counts in ``column``, ``most`` at most, without sorting them.
+
+    Rows are counted by steps of a sixteenth of a doubling, and the highest steps that fit are taken whole.
+    """
+    step = F.floor(F.log2(column) * 16).alias("step")
+    sizes = counted.where(F.col(column) > 0).groupBy(step).count().orderBy(F.desc("step")).collect()
+    fitting = [r.step for r, size in zip(sizes, np.cumsum([r["count"] for r in sizes]), strict=True) if size <= most]
+    return counted.where((F.col(column) > 0) & (step >= fitting[-1])) if fitting else counted.limit(0)
+
+
 def score(docs: DataFrame, learned: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) per row of ``docs``.
 
@@ -152,9 +163,9 @@ def score(docs: DataFrame, learned: DataFrame) -> DataFrame:
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tree = counts.where(F.col("kind") == CELL).select("key", "n", "times")
     chances = written(weigh(tree.select("key", "n")))
-    often = tree.orderBy(F.desc("times"), "key").limit(FREQUENT_CELLS).select("key")
+    often = commonest(tree, "times", FREQUENT_CELLS).select("key")
     likely = chances.join(often, "key").toArrow()
-    frequent = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow()
+    frequent = commonest(words, "n", FREQUENT_WORDS).toArrow()
     order = np.argsort(keys := frequent["key"].to_numpy().view(np.uint64))
     table = likely["key"].to_numpy(), likely["chance"].to_numpy()
     scored = written(_score_rows(docs, table, keys[order], frequent["n"].to_numpy()[order]))

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladle.llm.words import map_batches, utf8
@@ -92,29 +92,28 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, texts_per_language: int = TRAIN_TEXTS) -> LanguageModel:
-    """Fit on texts with a lang, of each language at most ``texts_per_language``, chosen by their hash.
+    """Fit on different texts with a lang, of each language at most ``texts_per_language``, chosen by their hash.
 
     Only their feature vectors, of fixed size, reach the driver.  Rows without a lang or a letter are not
     used; without any row left the model finds every text undetermined.
     """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [features(text).astype(np.float16).tobytes() if has_letter(text) else None for text in utf8(batch.column(1))]
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["lang", "row"])
+        rows = [features(text).astype(np.float16).tobytes() if has_letter(text) else None for text in utf8(batch.column(2))]
+        return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, pa.binary())], ["lang", "order", "row"])
 
     usable = labelled.where("lang is not null and text is not null").select("lang", "text")
     keyed = usable.select("lang", F.xxhash64("text").alias("order"), "text")
-    cut = keyed.groupBy("lang").agg(F.count("*").alias("n")).collect()
     near = F.lit(False)
-    for lang, n in cut:
+    for lang, n in keyed.groupBy("lang").agg(F.approx_count_distinct("order", 0.02)).collect():
         bound = min(1.0, (1.2 * texts_per_language + 50) / n) * 2**64 - 2**63
         near = near | ((F.col("lang") == lang) & (F.col("order") <= F.lit(int(min(bound, 2**63 - 1)))))
-    sample = map_batches(keyed.where(near).select("lang", "text"), run, "lang string, row binary")
-    found = [(lang, row) for lang, row in sample.where("row is not null").collect()]
+    texts = keyed.where(near).groupBy("lang", "order").agg(F.first("text").alias("text"))
+    sample = map_batches(texts, run, "lang string, order long, row binary").where("row is not null")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
     by_language: dict[str, list[bytes]] = {}
-    for lang, row in sorted(found):
-        if len(kept := by_language.setdefault(lang, [])) < texts_per_language:
-            kept.append(row)
+    for r in sample.withColumn("place", place).where(F.col("place") <= texts_per_language).collect():
+        by_language.setdefault(r.lang, []).append(r.row)
     return fit_rows({lang: np.frombuffer(b"".join(rows), np.float16).reshape(-1, FEATURES).astype(np.float32) for lang, rows in by_language.items()})
 
 

@@ -9,7 +9,7 @@ import math
 import os
 import random
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import tiktoken
@@ -197,6 +197,55 @@ def test_likelihood(docs, no_docs, odd_texts, monkeypatch):
     assert context_tree.score(no_docs, no_docs).collect() == []
 
 
+def plain_tree(texts: list[bytes], depth: int) -> dict[tuple[bytes, int, int], float]:
+    """The chance of a one for each context of ``depth`` bytes and prefix of the next byte, by weighting whole paths."""
+    counts, mixed, chances = defaultdict(lambda: [0, 0]), {}, {}
+    for text in texts:
+        data = b"\0" * depth + text + b"\0"
+        for at in range(depth, len(data)):
+            for size in range(depth + 1):
+                for bit in range(8):
+                    prefix = (1 << bit) | (data[at] >> (8 - bit))
+                    counts[data[at - size : at], prefix][data[at] >> (7 - bit) & 1] += 1
+    estimate = lambda zero, one: math.lgamma(zero + 0.5) + math.lgamma(one + 0.5) - math.lgamma(zero + one + 1) - math.log(math.pi)
+    below = defaultdict(float)
+    for context, prefix in sorted(counts, key=lambda node: -len(node[0])):
+        own = estimate(*counts[context, prefix])
+        if len(context) < depth:
+            own = np.logaddexp(own, below[context, prefix]) - math.log(2)
+        mixed[context, prefix] = own
+        below[context[1:], prefix] += own if context else 0
+    for context, prefix in counts:
+        if len(context) == depth:
+            chance, rest = 0.0, 1.0
+            for size in range(depth + 1):
+                node = context[depth - size :], prefix
+                zero, one = counts[node]
+                share = math.exp(estimate(zero, one) - math.log(2) - mixed[node]) if size < depth else 1.0
+                chance, rest = chance + rest * share * (one + 0.5) / (zero + one + 1), rest * (1 - share)
+            chances[context, prefix] = chance
+    return chances
+
+
+def test_scores_against_a_plain_tree(spark):
+    texts = ["abracadabra abra", "banana été", "abba\nbanana", "", "abracadabra"]
+    docs = spark.createDataFrame(rows_of(enumerate(texts)), SCHEMA)
+    chances, depth = plain_tree([text.encode() for text in texts], context_tree.DEPTH), context_tree.DEPTH
+    for r in context_tree.score(docs, docs).collect():
+        data, expected = b"\0" * depth + texts[r.doc_id].encode() + b"\0", 0.0
+        for at in range(depth, len(data)):
+            for bit in range(8):
+                one = chances[data[at - depth : at], (1 << bit) | (data[at] >> (8 - bit))]
+                expected += math.log10(one if data[at] >> (7 - bit) & 1 else 1 - one)
+        assert math.isclose(r.score, expected, rel_tol=1e-6)
+
+
+def test_commonest_rows(spark):
+    counted = spark.createDataFrame([(i, n) for i, n in enumerate([0, 1, 1, 1, 2, 2, 5, 90, 1000])], "key int, n long")
+    for most, kept in ((0, 0), (1, 1), (4, 3), (5, 5), (7, 5), (8, 8), (100, 8)):
+        assert {r.key for r in context_tree.commonest(counted, "n", most).collect()} == set(range(9 - kept, 9))
+
+
 def test_chances_of_next_bytes_sum_to_one(spark):
     rng = np.random.default_rng(0)
     contexts = [0, 1, 0x61_62_63_64_65, 0x7A_62_63_64_65, 0xFF_FF_FF_FF_FF]
@@ -254,6 +303,9 @@ def test_languages(spark, no_docs):
     assert all(found[i].lang_pred == lang and 0 <= found[i].score <= 1 for i, _, lang in rows)
     assert [tuple(found[i])[1:] for i in (900, 901)] == [(language.UNDETERMINED, 0.0)] * 2
     assert language.keep_identified(docs, model).where(F.col("doc_id").isin(900, 901)).count() == 0
+    copies = docs.where("doc_id = 0").withColumn("doc_id", F.explode(F.sequence(F.lit(0), F.lit(3000))))
+    again = language.fit(docs.where("doc_id < 100").union(copies), texts_per_language=20)
+    assert all(again.predict(text.encode())[0] == lang for _, text, lang in rows)
     assert language.identify(docs.limit(3), language.fit(no_docs)).first().lang_pred == language.UNDETERMINED
 
 
