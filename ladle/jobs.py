@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladle import schemas
-from ladle.operators import approx, dimension, duplicates, enrich, files, landing, profiles, reports, suggestions
+from ladle.operators import approx, demand, dimension, duplicates, enrich, files, landing, profiles, reports, suggestions
 from ladle.operators.join import restaurant_order_join as join_restaurants_orders
 from ladle.plans import refresh as plan
 from ladle.plans.corrections import IncrementalRefresh, OrderCorrections
@@ -455,3 +455,13 @@ def customers_also_ordered(spark: SparkSession, folder: str) -> DataFrame:
 def nearby_alternatives(spark: SparkSession, folder: str) -> DataFrame:
     """For each restaurant, the three nearest others of the same category."""
     return suggestions.nearby_alternatives(src.read_restaurants(spark, folder))
+
+
+def restaurant_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells of days in which a normally busy restaurant got no orders."""
+    return demand.restaurant_outages(src.read_restaurants(spark, folder), src.read_orders(spark, folder))
+
+
+def order_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each restaurant's expected orders for the seven days from 25 March 2025 on, beside those that came."""
+    return demand.order_demand_forecast(src.read_restaurants(spark, folder), src.read_orders(spark, folder))

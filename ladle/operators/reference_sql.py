@@ -195,3 +195,32 @@ SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY distance_m, alternat
        alternative_id, distance_m
 FROM pairs QUALIFY rank <= 3
 """
+
+RESTAURANT_OUTAGES = """
+WITH daily AS (
+  SELECT restaurant_id AS id, CAST(order_created_timestamp AS DATE) AS day, count(*) AS n FROM order_detail
+  WHERE restaurant_id IN (SELECT id FROM restaurant_detail) AND day BETWEEN '2025-01-01' AND '2025-03-31' GROUP BY 1, 2),
+spells AS (
+  SELECT a.id, a.day, min(b.day) FILTER (b.day > a.day) AS next_day,
+         CAST(sum(b.n) FILTER (b.day BETWEEN a.day - 27 AND a.day) AS BIGINT) AS orders_before
+  FROM daily a JOIN daily b ON a.id = b.id GROUP BY 1, 2)
+SELECT id, day + 1 AS first_day, CAST(coalesce(next_day, DATE '2025-04-01') - day - 1 AS INTEGER) AS days,
+       orders_before, orders_before * days / 28 AS missed_orders, next_day IS NULL AS ongoing
+FROM spells WHERE days > 0 AND missed_orders >= 7
+"""
+
+ORDER_DEMAND_FORECAST = """
+WITH known AS (
+  SELECT restaurant_id AS id, CAST(order_created_timestamp AS DATE) AS day FROM order_detail
+  WHERE restaurant_id IN (SELECT id FROM restaurant_detail)),
+past AS (SELECT * FROM known WHERE day BETWEEN DATE '2025-03-25' - 28 AND DATE '2025-03-24'),
+week AS (SELECT DATE '2025-03-25' + CAST(i AS INTEGER) AS order_day FROM range(7) r(i)),
+share AS (
+  SELECT order_day, count(id) / greatest((SELECT count(*) FROM past), 1) AS part
+  FROM week LEFT JOIN past ON isodow(day) = isodow(order_day) GROUP BY 1),
+weekly AS (SELECT id, count(*) / 4 AS n FROM past GROUP BY 1),
+came AS (SELECT id, day, count(*) AS n FROM known GROUP BY 1, 2)
+SELECT r.id, s.order_day, coalesce(w.n, 0) * s.part AS expected_orders, coalesce(c.n, 0) AS order_rows
+FROM (SELECT DISTINCT id FROM restaurant_detail) r CROSS JOIN share s
+LEFT JOIN weekly w ON w.id = r.id LEFT JOIN came c ON c.id = r.id AND c.day = s.order_day
+"""
