@@ -19,7 +19,7 @@ FREQUENT_WORDS = 1 << 18
 FREQUENT_CELLS = 1 << 20
 #: Words and cells that a task holds before it passes on their counts.
 HELD_WORDS = 1 << 21
-HELD_CELLS = 1 << 23
+HELD_CELLS = 1 << 21
 
 WORD, CELL = 0, 1
 
