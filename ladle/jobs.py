@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladle import schemas
-from ladle.operators import approx, demand, dimension, duplicates, enrich, files, landing, profiles, reports, suggestions
+from ladle.operators import approx, demand, dimension, duplicates, enrich, files, landing, pooling, profiles, reports, suggestions
 from ladle.operators.join import restaurant_order_join as join_restaurants_orders
 from ladle.plans import refresh as plan
 from ladle.plans.corrections import IncrementalRefresh, OrderCorrections
@@ -465,3 +465,8 @@ def restaurant_outages(spark: SparkSession, folder: str) -> DataFrame:
 def order_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each restaurant's expected orders for the seven days from 25 March 2025 on, beside those that came."""
     return demand.order_demand_forecast(src.read_restaurants(spark, folder), src.read_orders(spark, folder))
+
+
+def poolable_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many orders a driver could have collected together with another one nearby."""
+    return pooling.poolable_orders(src.read_restaurants(spark, folder), src.read_orders(spark, folder))

@@ -224,3 +224,19 @@ SELECT r.id, s.order_day, coalesce(w.n, 0) * s.part AS expected_orders, coalesce
 FROM (SELECT DISTINCT id FROM restaurant_detail) r CROSS JOIN share s
 LEFT JOIN weekly w ON w.id = r.id LEFT JOIN came c ON c.id = r.id AND c.day = s.order_day
 """
+
+POOLABLE_ORDERS = """
+WITH placed AS (
+  SELECT o.id, order_created_timestamp AS at, CAST(latitude AS DOUBLE) AS lat, CAST(longitude AS DOUBLE) AS lon
+  FROM order_detail o JOIN restaurant_detail r ON o.restaurant_id = r.id
+  WHERE o.id IS NOT NULL AND order_created_timestamp IS NOT NULL
+    AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+pooled AS (
+  SELECT DISTINCT a.id, CAST(a.at AS DATE) AS order_day
+  FROM placed a JOIN placed b ON b.at >= a.at - INTERVAL 5 MINUTE AND b.at <= a.at + INTERVAL 5 MINUTE
+  WHERE a.id <> b.id AND 2 * 6371000 * asin(sqrt(least(1, sin(radians(b.lat - a.lat) / 2) ** 2
+    + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2))) <= 500)
+SELECT CAST(p.at AS DATE) AS order_day, count(DISTINCT p.id) AS orders, count(DISTINCT q.id) AS poolable_orders,
+       count(DISTINCT q.id) / count(DISTINCT p.id) AS share
+FROM placed p LEFT JOIN pooled q ON q.id = p.id AND q.order_day = CAST(p.at AS DATE) GROUP BY 1
+"""
