@@ -73,11 +73,11 @@ def weigh(counted: DataFrame) -> DataFrame:
     that both give to the training texts.  Contexts that never occurred leave the word to the shorter ones.
     """
     zero, one, half = F.col("zero"), F.col("one"), float(np.log(2))
-    own = ((one + 0.5) / (zero + one + 1)).alias("own")
+    own = (one + 0.5) / (zero + one + 1)
     estimate = _log_gamma(zero + 0.5) + _log_gamma(one + 0.5) - _log_gamma(zero + one + 1) - float(np.log(np.pi))
     sums = [F.sum(F.when(F.col("is_one") == bit, F.col("n")).otherwise(0)).alias(name) for bit, name in ((False, "zero"), (True, "one"))]
     deepest = _nodes(counted).groupBy("node").agg(*sums)
-    levels = [written(deepest.select("node", "zero", "one", own, estimate.alias("mixed"), F.lit(1.0).alias("share")))]
+    levels = [written(deepest.select("node", "zero", "one", estimate.alias("mixed"), F.lit(1.0).alias("share")))]
     for depth in reversed(range(DEPTH)):
         below = levels[-1].groupBy(_above(F.col("node"), depth).alias("node"))
         level = below.agg(F.sum("zero").alias("zero"), F.sum("one").alias("one"), F.sum("mixed").alias("below"))
@@ -85,16 +85,16 @@ def weigh(counted: DataFrame) -> DataFrame:
         high, low = F.greatest("estimate", "below"), F.least("estimate", "below")
         level = level.withColumn("mixed", high + F.log1p(F.exp(low - high)) - half)
         share = F.exp(F.col("estimate") - half - F.col("mixed")).alias("share")
-        levels.append(written(level.select("node", "zero", "one", own, "mixed", share)))
+        levels.append(written(level.select("node", "zero", "one", "mixed", share)))
     # From the shortest context down: what the contexts so far say, and the weight left to longer ones.
-    said = levels.pop().select("node", F.col("own").alias("chance"), (F.col("share") * F.col("own")).alias("sum"), (1 - F.col("share")).alias("rest"))
+    said = levels.pop().select("node", own.alias("chance"), (F.col("share") * own).alias("sum"), (1 - F.col("share")).alias("rest"))
     for depth in range(DEPTH):
         shorter = said.toDF("above", "chance", "sum", "rest")
         both = levels.pop().withColumn("above", _above(F.col("node"), depth)).join(shorter, "above")
         said = both.select(
             "node",
-            F.when(zero + one > 0, F.col("sum") + F.col("rest") * F.col("own")).otherwise(F.col("chance")).alias("chance"),
-            (F.col("sum") + F.col("rest") * F.col("share") * F.col("own")).alias("sum"),
+            F.when(zero + one > 0, F.col("sum") + F.col("rest") * own).otherwise(F.col("chance")).alias("chance"),
+            (F.col("sum") + F.col("rest") * F.col("share") * own).alias("sum"),
             (F.col("rest") * (1 - F.col("share"))).alias("rest"),
         )
     bits = _nodes(counted).join(said.select("node", "chance"), "node")
@@ -102,42 +102,40 @@ def weigh(counted: DataFrame) -> DataFrame:
     return bits.groupBy("key").agg(F.sum(chance).alias("chance"))
 
 
-def _counts(docs: DataFrame, kinds: tuple[int, ...]) -> DataFrame:
-    """(kind, key, n): how often words and cells of the context tree occur, as sums over parts of ``docs``."""
+def count_corpus(docs: DataFrame, learned: Column) -> DataFrame:
+    """(kind, key, n, times): how often each word and each cell of the context tree occurs.
 
-    def rows(kind: int, held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        columns = np.full(len(keys), kind, np.int32), keys.view(np.int64), counts.astype(np.int64)
-        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["kind", "key", "n"])
+    ``n`` counts the rows of ``docs`` for which ``learned`` is true, ``times`` all of them; only cells are
+    listed for the others.  Words are runs of anything but ASCII space, in lower case, plus one end per text; a
+    word's key is its hash.  Tasks pass on sums, so frequent words cost no more than rare ones.
+    """
+
+    def rows(kind: int, held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        found, known = map(np.concatenate, zip(*held, strict=True))
+        keys, places, times = np.unique(found, return_inverse=True, return_counts=True)
+        n = np.bincount(places, known, len(keys)).astype(np.int64)
+        columns = np.full(len(keys), kind, np.int32), keys.view(np.int64), n, times.astype(np.int64)
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["kind", "key", "n", "times"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {kind: [] for kind in kinds}
+        held = {WORD: [], CELL: []}
         for batch in (piece for whole in batches for piece in pieces(whole, 4 << 20)):
             texts = [text.lower() for text in utf8(batch.column(0))]
+            known = np.array(batch.column(1).to_pylist(), bool)
+            words = word_hashes([w for text, is_known in zip(texts, known, strict=True) if is_known for w in (*text.split(), b"")])
+            held[WORD].append((words, np.ones(len(words), bool)))
+            held[CELL].append((cells(texts)[0], np.repeat(known, [len(text) + 1 for text in texts])))
             for kind, most in ((WORD, HELD_WORDS), (CELL, HELD_CELLS)):
-                if kind in held:
-                    found = cells(texts)[0] if kind == CELL else word_hashes([w for text in texts for w in (*text.split(), b"")])
-                    held[kind].append(found)
-                    if sum(map(len, held[kind])) > most:
-                        yield rows(kind, held[kind])
-                        held[kind] = []
-        for kind in kinds:
-            if held[kind]:
-                yield rows(kind, held[kind])
-
-    return docs.select("text").mapInArrow(run, "kind int, key long, n long")
+                if sum(len(found) for found, _ in held[kind]) > most:
+                    yield rows(kind, held[kind])
+                    held[kind] = []
+        for kind, parts in held.items():
+            if parts:
+                yield rows(kind, parts)
 
-
-def count_corpus(docs: DataFrame, learned: DataFrame) -> DataFrame:
-    """(kind, key, n, times): how often each word and each cell of the context tree occurs in ``learned``.
-
-    Words are runs of anything but ASCII space, in lower case, plus one end per text; a word's key is its
-    hash.  Cells of ``docs`` are listed too, with the times they occur there.  Tasks pass on sums, so
-    frequent words cost no more than rare ones.
-    """
-    known = _counts(learned, (WORD, CELL)).withColumn("times", F.lit(0).cast("long"))
-    asked = _counts(docs, (CELL,)).select("kind", "key", F.lit(0).cast("long").alias("n"), F.col("n").alias("times"))
-    return known.union(asked).groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("times").alias("times"))
+    chosen = docs.select("text", F.coalesce(learned, F.lit(False)).alias("learned"))
+    counted = chosen.mapInArrow(run, "kind int, key long, n long, times long")
+    return counted.groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("times").alias("times"))
 
 
 def commonest(counted: DataFrame, column: str, most: int) -> DataFrame:
@@ -151,11 +149,11 @@ def commonest(counted: DataFrame, column: str, most: int) -> DataFrame:
     return counted.where((F.col(column) > 0) & (step >= fitting[-1])) if fitting else counted.limit(0)
 
 
-def score(docs: DataFrame, learned: DataFrame) -> DataFrame:
+def score(docs: DataFrame, learned: Column) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) per row of ``docs``.
 
-    ``score`` is the log10 probability of the text in lower case by context-tree weighting over the texts of
-    ``learned``; ``base_score`` that of its words by add-one counts.  A null text is an empty one, which
+    ``score`` is the log10 probability of the text in lower case by context-tree weighting over the texts for
+    which ``learned`` is true; ``base_score`` that of its words by add-one counts.  A null text is an empty one, which
     still has its end.  Repeated rows stay repeated.  Without texts to learn from, all bytes are as likely.
     """
     counts = written(count_corpus(docs, learned))

@@ -107,7 +107,7 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document by two models that learn from six sevenths of them."""
     docs = read_documents(spark, folder)
     held_out = F.coalesce(fold(7) == 2, F.lit(False))
-    scored = context_tree.score(docs, docs.where(~held_out))
+    scored = context_tree.score(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -184,7 +184,7 @@ def test_likelihood(docs, no_docs, odd_texts, monkeypatch):
     tokens = lambda text: [*(text or "").encode().lower().split(), b""]
     counts = Counter(token for doc_id, text in odd_texts if doc_id and doc_id < 40 for token in tokens(text))
     total, distinct = sum(counts.values()), len(counts)
-    found = context_tree.score(docs, docs.where("0 < doc_id and doc_id < 40")).collect()
+    found = context_tree.score(docs, F.expr("0 < doc_id and doc_id < 40")).collect()
     got = Counter((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in found)
     expected = Counter()
     for doc_id, text in odd_texts:
@@ -194,7 +194,7 @@ def test_likelihood(docs, no_docs, odd_texts, monkeypatch):
     assert got == expected
     by_id = {r.doc_id: r.score for r in found}
     assert by_id[40] > 2 * by_id[61] and by_id[52] == by_id[50] < 0
-    assert context_tree.score(no_docs, no_docs).collect() == []
+    assert context_tree.score(no_docs, F.lit(True)).collect() == []
 
 
 def plain_tree(texts: list[bytes], depth: int) -> dict[tuple[bytes, int, int], float]:
@@ -231,7 +231,7 @@ def test_scores_against_a_plain_tree(spark):
     texts = ["abracadabra abra", "banana été", "abba\nbanana", "", "abracadabra"]
     docs = spark.createDataFrame(rows_of(enumerate(texts)), SCHEMA)
     chances, depth = plain_tree([text.encode() for text in texts], context_tree.DEPTH), context_tree.DEPTH
-    for r in context_tree.score(docs, docs).collect():
+    for r in context_tree.score(docs, F.lit(True)).collect():
         data, expected = b"\0" * depth + texts[r.doc_id].encode() + b"\0", 0.0
         for at in range(depth, len(data)):
             for bit in range(8):
@@ -263,7 +263,7 @@ def test_long_contexts_of_any_script_are_learned(spark, monkeypatch):
     text = lambda pairs: "".join(f"{a}ъ{pairs[a]}" for a in rng.choices(list(pairs), k=300))
     texts = [text(after) for _ in range(20)] + [text(after), text(dict(zip(after, "юяш", strict=True)))]
     docs = spark.createDataFrame(rows_of(enumerate(texts)), SCHEMA)
-    found = {r.doc_id: r.score for r in context_tree.score(docs, docs.where("doc_id < 20")).collect()}
+    found = {r.doc_id: r.score for r in context_tree.score(docs, F.expr("doc_id < 20")).collect()}
     assert found[20] > 1.1 * 300 * math.log10(1 / 3) > found[21] / 3
 
 
