@@ -112,8 +112,10 @@ def count_corpus(docs: DataFrame, learned: Column) -> DataFrame:
 
     def rows(kind: int, held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         found, known = map(np.concatenate, zip(*held, strict=True))
-        keys, places, times = np.unique(found, return_inverse=True, return_counts=True)
-        n = np.bincount(places, known, len(keys)).astype(np.int64)
+        keys, times = np.unique(found, return_counts=True)
+        learned_keys, counts = np.unique(found[known], return_counts=True)
+        n = np.zeros(len(keys), np.int64)
+        n[np.searchsorted(keys, learned_keys)] = counts
         columns = np.full(len(keys), kind, np.int32), keys.view(np.int64), n, times.astype(np.int64)
         return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["kind", "key", "n", "times"])
 
