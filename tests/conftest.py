@@ -65,3 +65,21 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"only spark: {only_a}\nonly reference: {only_b}"
+
+
+def shuffled_rows(df) -> int:
+    """Rows that a frame's last step, after its checkpoints, moves between tasks."""
+    df.collect()
+    nodes, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            if kind == "ShuffleExchangeExec":
+                rows += node.metrics().apply("shuffleRecordsWritten").value()
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return rows
