@@ -26,6 +26,12 @@ def test_overwrite_drops_stale_partitions(spark):
     assert [tuple(r) for r in wh.read("t").collect()] == [("z", "20250101")]
 
 
+def test_files_are_compressed_well(spark):
+    wh = _wh(spark)
+    wh.overwrite(spark.range(5).selectExpr("uuid() id", "'20240101' dt"), "t", ["dt"])
+    assert all(name.endswith(".zstd.parquet") for name in wh.read("t").inputFiles())
+
+
 def test_null_partition_reads_back_as_null(spark):
     wh = _wh(spark)
     df = spark.createDataFrame([("a", None), ("b", "20240101")], "x string, dt string")
