@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ladle import schemas
 from ladle.functions import mean_from_sum, order_instant_micros, records
+from ladle.functions.text import packed_id, unpacked_id
 from ladle.operators import dimension, reports
 from ladle.plans.dimension_store import DimensionStore
 from ladle.session import new_work_dir, unique_name
@@ -114,3 +115,11 @@ def test_streams_with_separate_checkpoints_share_a_warehouse(spark, tmp_path):
             stream = streams.record_stream(spark, str(tmp_path / name))
             streams.land_order_stream(stream, wh, str(tmp_path / f"checkpoint-{name}")).awaitTermination()
     assert wh.read(streams.LANDED_DROPS).count() == 2
+
+
+def test_packed_ids_give_every_text_back(spark):
+    uuid = "0820dff9-2628-43d0-8759-33e9624beff0"
+    texts = [None, "", "a", uuid, uuid.upper(), uuid + "\n", "é\x00", "\x01" + "a" * 16]
+    packed = spark.createDataFrame([(t,) for t in texts], "t string").select(packed_id(F.col("t")).alias("p")).repartition(1)
+    found = packed.select(unpacked_id(F.col("p")).alias("t"), F.length("p").alias("n")).collect()
+    assert {r.t for r in found} == set(texts) and [r.n for r in found if r.t == uuid] == [17]
