@@ -24,6 +24,9 @@ from ladle.sinks.csv_export import export_csv
 CHANGES = "order_detail_changes"
 TOTALS = "restaurant_order_totals"
 
+#: Up to so many ids of replaced rows are sent to every task.
+SENT_IDS = 500_000
+
 _COUNTS = ["order_rows", "discount_rows", "discount_sum"]
 
 
@@ -51,9 +54,12 @@ class OrderCorrections(OrderDropLoader):
         self.wh.append(reports.order_totals(landed), TOTALS, (), token="landed")
         shared_dir(self.wh.spark)
         new = logged.join(files, "file_name", "left_semi").select(*schemas.ORDER_COLUMNS, "dt")
-        changed = _changed_orders(landed, logged, new.select("id").dropna().distinct()).checkpoint()
+        ids = new.select("id").dropna().distinct()
+        # The landed rows are searched for the delivered ids once.
+        held = landed.join(ids, "id", "left_semi").checkpoint()
+        changed = _changed_orders(held, logged, ids).checkpoint()
         added = changed.unionByName(new.where("id is null"))
-        removed = landed.join(changed, "id", "left_semi")
+        removed = held.join(changed, "id", "left_semi")
         # As many as the orders have days, however many rows.
         days = [r.dt for r in added.select("dt").union(removed.select("dt")).distinct().collect()]
         if not days:
@@ -65,8 +71,13 @@ class OrderCorrections(OrderDropLoader):
         touched = F.col("dt").isin([day for day in days if day is not None])
         if None in days:
             touched = F.coalesce(touched, F.lit(True))
-        stays = landed.where(touched).join(changed, "id", "left_anti")
-        rows = landing.spread_by_day(stays.unionByName(added))
+        gone = removed.select("id").distinct().checkpoint()
+        stays = landed.where(touched)
+        if gone.count() <= SENT_IDS:
+            # Rows that stay are read by day and needn't be moved to be written by day again.
+            rows = stays.join(F.broadcast(gone), "id", "left_anti").unionByName(landing.spread_by_day(added))
+        else:
+            rows = landing.spread_by_day(stays.join(gone, "id", "left_anti").unionByName(added))
         self.wh.replace_partitions(rows, LANDED_ORDERS, "dt", days, token, self.hook)
 
     def landed(self) -> DataFrame:
@@ -80,12 +91,12 @@ class OrderCorrections(OrderDropLoader):
         return self.wh.read(TOTALS).groupBy("restaurant_id").agg(*sums)
 
 
-def _changed_orders(landed: DataFrame, logged: DataFrame, ids: DataFrame) -> DataFrame:
-    """The latest record of each of some ids, unless the landed orders hold just that row for it."""
+def _changed_orders(held: DataFrame, logged: DataFrame, ids: DataFrame) -> DataFrame:
+    """The latest record of each of some ids, unless ``held``, their landed rows, is just that row."""
     values = [c for c in [*schemas.ORDER_COLUMNS, "dt"] if c != "id"]
     records = logged.join(ids, "id", "left_semi").groupBy("id")
     latest = records.agg(F.max(F.struct("file_time", "file_name", "record_no", F.struct(*values).alias("row"))).alias("last"))
-    held = landed.join(ids, "id", "left_semi").groupBy("id").agg(F.count("*").alias("n"), F.max(F.struct(*values)).alias("row"))
+    held = held.groupBy("id").agg(F.count("*").alias("n"), F.max(F.struct(*values)).alias("row"))
     same = F.col("n").eqNullSafe(1) & F.col("last.row").eqNullSafe(F.col("row"))
     return latest.join(held, "id", "left").where(~same).select("id", "last.row.*").select(*schemas.ORDER_COLUMNS, "dt")
 

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ladle import jobs, schemas
-from ladle.operators import reports
+from ladle.operators import landing, reports
+from ladle.plans import corrections
 from ladle.plans import refresh as plan
 from ladle.plans.corrections import IncrementalRefresh, OrderCorrections
 from ladle.session import unique_name
@@ -58,6 +59,17 @@ def stored(merge):
     return {day: {r.file for r in found if r.dt == day} for day in {r.dt for r in found}}
 
 
+@pytest.mark.parametrize(("sent", "moved"), [(corrections.SENT_IDS, 1), (0, 3)])
+def test_rows_that_stay_are_moved_only_if_many_go(spark, monkeypatch, sent, moved):
+    merge = OrderCorrections(landed(spark, [(1, "NEW", IDS[0]), (1, "NEW", IDS[1]), (1, "NEW", None)]))
+    counts, spread = [], landing.spread_by_day
+    monkeypatch.setattr(corrections, "SENT_IDS", sent)
+    monkeypatch.setattr(landing, "spread_by_day", lambda df: counts.append(df.count()) or spread(df))
+    merge.run(delivery(spark, "a.csv", 1, (1, "COMPLETED", IDS[0])))
+    assert counts == [moved]
+    assert rows(merge) == [("20250301", "COMPLETED", IDS[0]), ("20250301", "NEW", ""), ("20250301", "NEW", IDS[1])]
+
+
 def test_only_days_with_changes_are_rewritten(spark):
     merge = OrderCorrections(landed(spark, [(1, "NEW", IDS[0]), (1, "NEW", None), (1, "NEW", None), (2, "NEW", IDS[1]), (3, "NEW", IDS[2]), (3, "OLD", IDS[2])]))
     before = stored(merge)
