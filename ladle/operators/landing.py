Landing (enriched_history_retention): read orders once before writing them by day

Symptom: enriched_history_retention read the order table 13 times for three refreshes, one of them per refresh only to find day ranges.
Evidence: the range shuffle ran the whole scan, with packing and hashing of every row, in a sampling job and then again to move the rows.
Fix: rows are shuffled by day and partitions evened out afterwards from their measured sizes, which needs no sample and still splits a large day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2205 -> 2146 s, shuffle 4.19 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 9.82 -> 6.91 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 10248 -> 8220 s, shuffle 26.06 -> 25.84 GB, spill 0.00 -> 0.00 GB, read 59.16 -> 41.28 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2186 -> 1791 s, shuffle 4.04 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 9.38 -> 6.60 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -53,13 +53,15 @@ def land_restaurants(restaurants: DataFrame) -> DataFrame:
 
 
 def spread_by_day(df: DataFrame, day: str = "dt") -> DataFrame:
-    """Range-shuffle rows by day, then by a row hash, before a write by day.
+    """Shuffle rows by day before a write by day.
 
-    Each task then writes few day folders, and a day holding a large share of
-    the rows is split over several tasks instead of landing in one.  Ids travel
-    in a short form, as they make up most of an order.
+    Each task then writes few day folders.  Partitions are merged or split to an
+    even size once the rows are shuffled, so a day holding a large share of them
+    doesn't land in one task, and the input is read once, without a pass that
+    samples it for ranges.  Ids travel in a short form, as they make up most of
+    an order.
     """
     ids = [c for c in ORDER_IDS if c in df.columns]
     short = df.withColumns({c: packed_id(F.col(c)) for c in ids})
-    spread = short.repartitionByRange(F.col(day), F.xxhash64(*[F.col(c) for c in df.columns]))
+    spread = short.hint("rebalance", F.col(day))
     return spread.withColumns({c: unpacked_id(F.col(c)) for c in ids})

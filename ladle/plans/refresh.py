@@ -55,8 +55,8 @@ class RefreshTarget:
 def land_orders(target: RefreshTarget, orders: DataFrame, hook: Callable[[str], None] = _noop) -> DataFrame:
     """Overwrite the landed orders, partitioned by day, and read them back.
 
-    They are written after a range shuffle on ``dt``, so each task writes few
-    day folders and a hot day is split over several tasks.
+    They are written after a shuffle by ``dt``, so each task writes few day
+    folders and a hot day is split over several tasks.
     """
     landed = landing.spread_by_day(landing.land_orders(orders))
     target.warehouse.overwrite(landed, LANDED_ORDERS, ["dt"], hook)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ladle import jobs
+from ladle.operators.landing import spread_by_day
 from ladle.plans import refresh as plan
 from ladle.session import unique_name
 from ladle.sinks.csv_export import read_export
@@ -50,3 +52,24 @@ def test_repeated_runs_export_the_reports_of_one_run(spark):
 def test_runs_must_be_positive(spark):
     with pytest.raises(ValueError):
         plan.full_refresh(_target(spark), None, None, runs=0)
+
+
+def test_rows_are_spread_by_day_in_one_pass_and_a_large_day_over_tasks(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(number):
+        seen.add(1)
+        return None if number % 7 == 0 else f"order {number}"
+
+    ids = F.udf(counted, "string")("id").alias("id")
+    day = F.when(F.col("id") % 10 == 0, F.lit(None)).when(F.col("id") % 10 == 1, "20250302").otherwise("20250301")
+    rows = spark.range(0, 4000, 1, 8).select(ids, day.alias("dt"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    try:
+        spread = spread_by_day(rows).select("id", "dt", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert seen.value == 4000
+    assert len({r.task for r in spread if r.dt == "20250301"}) > 1
+    expected = [(None if n % 7 == 0 else f"order {n}", {0: None, 1: "20250302"}.get(n % 10, "20250301")) for n in range(4000)]
+    assert bag((r.id, r.dt) for r in spread) == bag(expected)
