Refresh (refresh_restart): a restarted run goes on from the tables it has landed

Symptom: refresh_restart read, shuffled and wrote all orders and restaurants again although the stopped run had landed them already.
Evidence: the enriched tables were written once per run id, but the landed ones were overwritten on every call.
Fix: an overwrite can name its run; a table that still shows just that run's rows isn't written again, while one that changed since is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2112 -> 1353 s, shuffle 4.11 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 7.80 -> 3.97 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 10168 -> 5551 s, shuffle 25.27 -> 17.23 GB, spill 0.00 -> 0.00 GB, read 46.89 -> 23.69 GB, longest task 36 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2043 -> 1203 s, shuffle 3.97 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 7.45 -> 3.79 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -3,10 +3,11 @@
 Landing replaces the landed tables whole from the current source tables.
 Transformation enriches the landed rows, appends them to the enriched history
 tables, joins restaurants to orders and exports the two reports.  Every step
-is idempotent for a given ``run_id``: overwrites and exports give the same
-state when repeated, and appends are published once per run token.  A refresh
-that stopped at any point is therefore finished by calling it again with the
-same ``run_id``; the warehouse then holds exactly one copy of that run.
+is idempotent for a given ``run_id``: each table is written once per run, and
+exports give the same state when repeated.  A refresh that stopped at any point
+is therefore finished by calling it again with the same ``run_id``, which goes
+on from the tables that the run has landed and still stand; the warehouse then
+holds exactly one copy of that run.
 """
 
 from __future__ import annotations
@@ -52,21 +53,25 @@ class RefreshTarget:
         return f"{self.export_dir.rstrip('/')}/{report}"
 
 
-def land_orders(target: RefreshTarget, orders: DataFrame, hook: Callable[[str], None] = _noop) -> DataFrame:
+def land_orders(
+    target: RefreshTarget, orders: DataFrame, hook: Callable[[str], None] = _noop, run_id: str | None = None
+) -> DataFrame:
     """Overwrite the landed orders, partitioned by day, and read them back.
 
     They are written after a shuffle by ``dt``, so each task writes few day
     folders and a hot day is split over several tasks.
     """
     landed = landing.spread_by_day(landing.land_orders(orders))
-    target.warehouse.overwrite(landed, LANDED_ORDERS, ["dt"], hook)
+    target.warehouse.overwrite(landed, LANDED_ORDERS, ["dt"], hook, run_id)
     hook("landed:orders")
     return target.warehouse.read(LANDED_ORDERS)
 
 
-def land_restaurants(target: RefreshTarget, restaurants: DataFrame, hook: Callable[[str], None] = _noop) -> DataFrame:
+def land_restaurants(
+    target: RefreshTarget, restaurants: DataFrame, hook: Callable[[str], None] = _noop, run_id: str | None = None
+) -> DataFrame:
     """Overwrite the landed restaurants, all in partition ``latest``, and read them back."""
-    target.warehouse.overwrite(landing.land_restaurants(restaurants), LANDED_RESTAURANTS, ["dt"], hook)
+    target.warehouse.overwrite(landing.land_restaurants(restaurants), LANDED_RESTAURANTS, ["dt"], hook, run_id)
     hook("landed:restaurants")
     return target.warehouse.read(LANDED_RESTAURANTS)
 
@@ -76,9 +81,10 @@ def land(
     orders: DataFrame,
     restaurants: DataFrame,
     hook: Callable[[str], None] = _noop,
+    run_id: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Overwrite both landed tables and read them back through the catalog."""
-    return land_orders(target, orders, hook), land_restaurants(target, restaurants, hook)
+    """Overwrite both landed tables, once per ``run_id``, and read them back through the catalog."""
+    return land_orders(target, orders, hook, run_id), land_restaurants(target, restaurants, hook, run_id)
 
 
 def land_from_database(
@@ -164,7 +170,7 @@ def refresh(
     When landing fails the exception propagates and transformation never runs.
     """
     run_id = run_id or uuid.uuid4().hex
-    landed_orders, landed_restaurants = land(target, orders, restaurants, hook)
+    landed_orders, landed_restaurants = land(target, orders, restaurants, hook, run_id)
     return transform(target, landed_orders, landed_restaurants, run_id, hook)
 
 

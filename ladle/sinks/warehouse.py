@@ -157,20 +157,31 @@ class Warehouse:
         )
 
     def _publish(
-        self, table: str, version: str, schema: T.StructType, partition_by: Sequence[str], kept: Sequence[str] = ()
+        self,
+        table: str,
+        version: str,
+        schema: T.StructType,
+        partition_by: Sequence[str],
+        kept: Sequence[str] = (),
+        token: str | None = None,
     ) -> None:
         """Note the version beside the data, then show it."""
-        text = json.dumps({"schema": schema.jsonValue(), "partition_by": list(partition_by), "kept": list(kept)})
+        about = {"schema": schema.jsonValue(), "partition_by": list(partition_by), "kept": list(kept), "token": token}
+        text = json.dumps(about)
         self.fs.write_text(f"{self.location}/{table}/{VERSIONS}/{version}", text)
         self._show(table, version)
 
+    def _about(self, table: str, version: str) -> dict:
+        """What was noted about a version beside the data."""
+        return dict(json.loads(self.fs.read_text(f"{self.location}/{table}/{VERSIONS}/{version}")))
+
     def _recover(self, table: str) -> bool:
         """List a table known only from its folder in the catalog; False when there is none."""
         noted = self.fs.children(f"{self.location}/{table}/{VERSIONS}")
         if not noted:
             return False
         version = noted[-1]
-        about = json.loads(self.fs.read_text(f"{self.location}/{table}/{VERSIONS}/{version}"))
+        about = self._about(table, version)
         self.ensure_database()
         self._create(table, version, T.StructType.fromJson(about["schema"]), about["partition_by"])
         self.spark.sql(f"ALTER TABLE {self._rows(version)} RECOVER PARTITIONS")
@@ -242,19 +253,34 @@ class Warehouse:
             self.append(df, table, partition_by, token, hook)
 
     def overwrite(
-        self, df: DataFrame, table: str, partition_by: Sequence[str] = (), hook: Hook = _noop
+        self,
+        df: DataFrame,
+        table: str,
+        partition_by: Sequence[str] = (),
+        hook: Hook = _noop,
+        token: str | None = None,
     ) -> None:
         """Replace the whole table at once; partitions absent from ``df`` disappear.
 
-        The files of the version before stay for queries that still read them.
+        The files of the version before stay for queries that still read them.  A table that still
+        shows just what was written under the same ``token`` isn't written again.
         """
         self.ensure_database()
         hook(f"overwrite:{table}")
+        if token and self._holds(table, token):
+            return
         version = _new_version()
         self._create(table, version, df.schema, partition_by)
         self._write_run(df, table, version, version)
         hook(f"written:{table}")
-        self._publish(table, version, df.schema, partition_by)
+        self._publish(table, version, df.schema, partition_by, token=token)
+
+    def _holds(self, table: str, token: str) -> bool:
+        """True when a table shows just the rows that an overwrite under this token wrote."""
+        if not self.exists(table):
+            return False
+        version = self._version(table)
+        return self._about(table, version).get("token") == token and self.runs(table, version) == [version]
 
     def replaced(self, table: str, token: str) -> bool:
         """True when ``replace_partitions`` has completed under this token."""

@@ -14,6 +14,7 @@ from ladle.session import unique_name
 from ladle.sinks.csv_export import read_export
 from ladle.sources import tables as src
 from tests.conftest import bag, data_dir
+from tests.records import forget_tables
 
 
 class Stop(Exception):
@@ -37,6 +38,32 @@ def test_failed_landing_skips_the_transformation(spark):
     assert target.warehouse.list_tables() == ["order_detail"]
 
 
+def test_restarted_run_lands_each_table_once(spark):
+    folder = data_dir("sf0.001")
+    orders, restaurants = src.read_orders(spark, folder), src.read_restaurants(spark, folder)
+    target = _target(spark)
+
+    def landed_files():
+        return {t: set(target.warehouse.read(t).inputFiles()) for t in (plan.LANDED_ORDERS, plan.LANDED_RESTAURANTS)}
+
+    def hook(point):
+        if point == "appended:restaurants":
+            raise Stop(point)
+
+    with pytest.raises(Stop):
+        plan.refresh(target, orders, restaurants, run_id="first", hook=hook)
+    before = landed_files()
+    forget_tables(spark, target.warehouse)
+    plan.refresh(target, orders, restaurants, run_id="first")
+    assert landed_files() == before
+    # A later run lands the tables anew, and so does an earlier one that comes after it.
+    plan.refresh(target, orders, restaurants, run_id="second")
+    second = landed_files()
+    plan.refresh(target, orders, restaurants, run_id="first")
+    assert all(not (before[t] & second[t]) and not (second[t] & landed_files()[t]) for t in before)
+    assert target.warehouse.read(plan.ENRICHED_ORDERS).count() == 2 * orders.count()
+
+
 def test_repeated_runs_export_the_reports_of_one_run(spark):
     folder = data_dir("sf0.01")
     target = _target(spark)

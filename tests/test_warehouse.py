@@ -99,6 +99,20 @@ def test_overwrite_shows_new_rows_only_when_written(spark):
     assert seen == [1, 1] and wh.read("t").first().v == 2
 
 
+def test_overwrite_is_repeated_under_its_token_only_once_the_table_has_changed(spark):
+    wh = _wh(spark)
+    one, two = (spark.createDataFrame([(v,)], "v int") for v in (1, 2))
+    wh.overwrite(one, "t", token="run")
+    wh.overwrite(two, "t", token="run")
+    assert [r.v for r in wh.read("t").collect()] == [1]
+    wh.append(two, "t")
+    wh.overwrite(two, "t", token="run")
+    assert [r.v for r in wh.read("t").collect()] == [2]
+    wh.overwrite(one, "t")
+    wh.overwrite(two, "t", token="run")
+    assert [r.v for r in wh.read("t").collect()] == [2]
+
+
 def test_day_filter_reads_only_that_day(spark):
     wh = _wh(spark)
     wh.append(spark.createDataFrame([("a", "20240101"), ("b", "20240102")], "x string, dt string"), "t", ["dt"])
