Delivered files (incremental_refresh): check each record once per run

Symptom: incremental_refresh read and parsed the delivered order records three times and the restaurant records four times.
Evidence: the change log, the files' times and the quarantine each ran all checks again, and so did the merge with the joins that find replaced orders.
Fix: the outcome of the checks and the replaced orders are stored once in the checkpoint folder; the text is kept only for invalid records.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1719 -> 1226 s, shuffle 4.28 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 3.23 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 8000 -> 4397 s, shuffle 26.13 -> 25.69 GB, spill 0.00 -> 0.00 GB, read 27.13 -> 19.30 GB, longest task 48 -> 38 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1895 -> 1150 s, shuffle 4.15 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 3.10 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -54,12 +54,12 @@ class OrderCorrections(OrderDropLoader):
         self.wh.append(reports.order_totals(landed), TOTALS, (), token="landed")
         shared_dir(self.wh.spark)
         new = logged.join(files, "file_name", "left_semi").select(*schemas.ORDER_COLUMNS, "dt")
-        ids = new.select("id").dropna().distinct()
+        ids = new.select("id").dropna().distinct().checkpoint()
         # The landed rows are searched for the delivered ids once.
         held = landed.join(ids, "id", "left_semi").checkpoint()
         changed = _changed_orders(held, logged, ids).checkpoint()
         added = changed.unionByName(new.where("id is null"))
-        removed = held.join(changed, "id", "left_semi")
+        removed = held.join(changed, "id", "left_semi").select("id", "dt", "restaurant_id", "discount").checkpoint()
         # As many as the orders have days, however many rows.
         days = [r.dt for r in added.select("dt").union(removed.select("dt")).distinct().collect()]
         if not days:

@@ -45,7 +45,7 @@ class DimensionStore:
         new, total = files.agg(F.count("*"), mark).first()
         if new:
             token = token or f"files-{new}-{total}"
-            flagged = csv_records.flag_restaurant_records(records)
+            flagged = csv_records.stored(csv_records.flag_restaurant_records(records))
             self.wh.append(csv_records.restaurant_rows(flagged), self.changes, (), token=f"{token}-c")
             self.wh.append(csv_records.quarantine(flagged), self.quarantine, (), token=f"{token}-q")
             self.wh.append(files, self.deliveries, (), token=f"{token}-d")

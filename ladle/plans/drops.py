@@ -73,7 +73,7 @@ class OrderDropLoader:
     def _finish(self, records: DataFrame, token: str) -> None:
         files = self.wh.spark.read.parquet(f"{self.runs_dir}/{token}")
         batch = records.join(files, "file_name", "left_semi")
-        flagged = csv_records.flag_order_records(batch)
+        flagged = csv_records.stored(csv_records.flag_order_records(batch))
         self._take_in(flagged, files, token)
         self.wh.append(csv_records.quarantine(flagged), self.quarantine, (), token=f"{token}-q", hook=self.hook)
         self.hook("appended:quarantine")

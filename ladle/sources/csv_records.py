@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ladle import schemas
 from ladle.functions import records as R
+from ladle.session import shared_dir
 
 ORDER_RULES = ["field_count", *schemas.ORDER_COLUMNS]
 RESTAURANT_RULES = [
@@ -167,6 +168,17 @@ def flag_restaurant_records(records: DataFrame) -> DataFrame:
     return out.withColumn("reason", reason).drop("_shared_any", "_shared_valid")
 
 
+def stored(flagged: DataFrame) -> DataFrame:
+    """Checked records in the shared checkpoint folder, so that no use checks them again.
+
+    Of the text only that of invalid records is kept, which the quarantine shows, and of the flags the reason.
+    """
+    shared_dir(flagged.sparkSession)
+    text = F.when(F.col("reason").isNotNull(), F.col("record"))
+    flags = [c for c in flagged.columns if c.startswith("bad_")]
+    return flagged.withColumn("record", text).drop(*flags).checkpoint()
+
+
 def order_rows(flagged: DataFrame) -> DataFrame:
     """Typed order rows of the valid records, keyed by (file_name, record_no)."""
     return flagged.where(F.col("reason").isNull()).select(

@@ -70,6 +70,26 @@ def test_rows_that_stay_are_moved_only_if_many_go(spark, monkeypatch, sent, move
     assert rows(merge) == [("20250301", "COMPLETED", IDS[0]), ("20250301", "NEW", ""), ("20250301", "NEW", IDS[1])]
 
 
+def counted(spark, records):
+    """Records, and how often the text of one has been read."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def text(record):
+        seen.add(1)
+        return record
+
+    return records.withColumn("record", F.udf(text, "string")("record")), seen
+
+
+def test_delivered_records_are_checked_once(spark):
+    merge = OrderCorrections(landed(spark, [(1, "NEW", IDS[0])]))
+    sent, seen = counted(spark, delivery(spark, "a.csv", 1, (1, "COMPLETED", IDS[0]), (2, "NEW", "no id"), (2, "PAID", "")))
+    merge.run(sent)
+    assert 3 <= seen.value <= sent.count() == 4
+    assert rows(merge) == [("20250301", "COMPLETED", IDS[0]), ("20250302", "PAID", "")]
+    assert [(r.record_no, r.reason, "no id" in r.record) for r in merge.quarantined().collect()] == [(3, "id", True)]
+
+
 def test_only_days_with_changes_are_rewritten(spark):
     merge = OrderCorrections(landed(spark, [(1, "NEW", IDS[0]), (1, "NEW", None), (1, "NEW", None), (2, "NEW", IDS[1]), (3, "NEW", IDS[2]), (3, "OLD", IDS[2])]))
     before = stored(merge)
